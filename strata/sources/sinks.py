@@ -81,8 +81,8 @@ def stamp_ingestion(df: DataFrame, source_system: str, at: Column | None = None)
     })
 
 
-def keyed_map(df: DataFrame, key: str, value: str) -> Column:
-    """Aggregate expression: a map from ``key`` to ``value`` over the rows of ``df``.
+def keyed_map(key: str, value: str) -> Column:
+    """Aggregate expression: a map from ``key`` to ``value`` over the grouped rows.
 
     Meant for report sections keyed by a dimension (stores, products, days),
     whose size is bounded by that dimension.
