@@ -64,9 +64,22 @@ def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
                  .csv(path).columns)
 
 
+def csv_header_groups(spark: SparkSession, folder: str,
+                      glob: str = "*.csv") -> dict[tuple[str, ...], list[str]]:
+    """Top-level CSV files of ``folder`` grouped by their header. Raises
+    ``FileNotFoundError`` when there is none."""
+    paths = list_files(spark, folder, glob)
+    if not paths:
+        raise FileNotFoundError(f"no {glob} files in {folder}")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        groups.setdefault(csv_header(spark, path), []).append(path)
+    return groups
+
+
 def csv_directory_scan(spark: SparkSession, folder: str, schema: StructType,
-                       file_column: str = "source_file",
-                       glob: str = "*.csv") -> DataFrame:
+                       file_column: str = "source_file", glob: str = "*.csv",
+                       groups: dict[tuple[str, ...], list[str]] | None = None) -> DataFrame:
     """Every top-level CSV file of ``folder``, columns matched by *name*.
 
     Files are grouped by header; each group is one distributed read with an
@@ -75,12 +88,7 @@ def csv_directory_scan(spark: SparkSession, folder: str, schema: StructType,
     are cast by name to ``schema``, and each row is tagged with its file name.
     Raises ``FileNotFoundError`` when the folder holds no matching file.
     """
-    paths = list_files(spark, folder, glob)
-    if not paths:
-        raise FileNotFoundError(f"no {glob} files in {folder}")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(csv_header(spark, path), []).append(path)
+    groups = groups if groups is not None else csv_header_groups(spark, folder, glob)
     wanted = {field.name: field.dataType for field in schema.fields}
     parts = []
     for header, members in groups.items():
