@@ -24,7 +24,7 @@ from strata.operators.quality import profile_rows
 from strata.operators.quantiles import approx_quantile, exact_quantile
 from strata.operators.ranking import rank_desc
 from strata.operators.relational import broadcast_if_small, first_last_change, period_growth
-from strata.session import new_run_dir
+from strata.session import materialize, new_run_dir
 from strata.sources.files import csv_directory_scan, csv_header_groups, read_table
 
 INDICATORS = [
@@ -123,10 +123,14 @@ def grade_fill_values(std: DataFrame) -> DataFrame:
     ``MEDIAN_FILLED``, from values before clipping."""
     graded = std.where(F.col("grade").isNotNull())
     fills = graded.groupBy("grade").agg(*[F.avg(c).alias(f"__fill_{c}") for c in MEAN_FILLED])
-    for c in MEDIAN_FILLED:
-        med = exact_quantile(graded, c, 0.5, by=["grade"], out=f"__fill_{c}")
-        fills = fills.join(med, "grade", "left")
-    return fills
+    long = graded.select("grade", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+        for c in MEDIAN_FILLED])).alias("m")).select("grade", "m.*")
+    medians = exact_quantile(long, "value", 0.5, by=["grade", "metric"], out="median")
+    wide = medians.groupBy("grade").agg(*[
+        F.max(F.when(F.col("metric") == c, F.col("median"))).alias(f"__fill_{c}")
+        for c in MEDIAN_FILLED])
+    return fills.join(wide, "grade", "left")
 
 
 def clean_frame(raw: DataFrame) -> DataFrame:
@@ -328,6 +332,7 @@ def school_score_frame(metrics: DataFrame) -> DataFrame:
 def school_ranking_frame(scores: DataFrame) -> DataFrame:
     """Overall and within-district ranks (gaps after ties, NULL scores last),
     all years together, computed without a single-partition window."""
+    scores = materialize(scores)
     ranked = rank_desc(scores, "school_score", out="overall_rank")
     ranked = rank_desc(ranked, "school_score", by=["district"], out="district_rank")
     return ranked.select(*scores.columns, "overall_rank", "district_rank")

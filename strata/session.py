@@ -56,3 +56,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share or reuse folders."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut ``df``'s lineage by checkpointing it to the shared checkpoint folder,
+    so later branches of a plan read it instead of recomputing it. Without a
+    checkpoint folder the frame is returned as is."""
+    if checkpoint_root(df.sparkSession) is None:
+        return df
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
