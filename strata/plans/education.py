@@ -383,7 +383,8 @@ def growth_features_frame(e: DataFrame) -> DataFrame:
 def risk_labels_frame(e: DataFrame, quantile: float = 0.25) -> DataFrame:
     """Per school id: nine means and ``dropout_risk`` = 1 when any of eight is at
     or below its exact lower quartile over schools (NULL never triggers)."""
-    means = e.where(F.col("school_id").isNotNull()).groupBy("school_id").agg(*_avg(RISK_FEATURES))
+    means = materialize(
+        e.where(F.col("school_id").isNotNull()).groupBy("school_id").agg(*_avg(RISK_FEATURES)))
     long = means.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("metric"), F.col(f).alias("value")) for f in RISK_RULE_FEATURES
     ])).alias("m")).select("m.*")
