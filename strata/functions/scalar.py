@@ -139,10 +139,12 @@ def uniform_in_range(keys: Sequence[Column | str], seed: int, name: str,
 
 
 def plain_number(c: Column | str) -> Column:
-    """A number as plain decimal text: no exponent, no trailing zeros."""
-    text = col_of(c).cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"\.$", "")
+    """A number as plain decimal text: no exponent, no trailing zeros. Values
+    beyond the decimal range fall back to Spark's own text form."""
+    c = col_of(c)
+    text = c.try_cast("decimal(38,10)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.coalesce(trimmed, c.cast("string"))
 
 
 def timestamp_text(c: Column | str) -> Column:
