@@ -3,8 +3,8 @@ per key, set operations, top-k and positional slices.
 
 Design rules kept throughout:
 
-* one row per key is chosen with ``max_by`` inside ``groupBy`` rather than a
-  ``row_number`` window, because aggregation is partial (map-side): a key that
+* one row per key is chosen with ``max`` of an ``(ordering, row)`` struct inside
+  ``groupBy`` rather than a ``row_number`` window, because aggregation is partial (map-side): a key that
   holds a third of the table is reduced inside every input task before the
   shuffle instead of being sorted whole in one task;
 * facts are aggregated *before* they meet a dimension, so the join sees one
@@ -101,10 +101,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         if null_order_newest:
             parts.append(o.isNull())
         parts.append(o)
-    ordering = F.struct(*parts, F.struct(*[F.col(c) for c in cols]))
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("__row")))
-    return picked.select(*[F.col("__row")[c].alias(c) for c in cols])
+    # One struct of (ordering..., row): its maximum is the newest row, ties broken by
+    # the row itself, and the aggregation buffer holds a single copy of the row.
+    ranked = F.struct(*[p.alias(f"__o{i}") for i, p in enumerate(parts)],
+                      F.struct(*[F.col(c) for c in cols]).alias("__row"))
+    picked = df.groupBy(*keys).agg(F.max(ranked).alias("__m"))
+    return picked.select(*[F.col("__m.__row")[c].alias(c) for c in cols])
 
 
 def any_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -214,8 +214,9 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.struct(*bronze.columns)
     picked = (bronze.groupBy("transaction_id")
               .agg(F.count(F.lit(1)).alias("__copies"),
-                   F.max_by(whole, F.struct("ingestion_timestamp", whole)).alias("__row")))
-    rows = (picked.select("__copies", "__row.*")
+                   F.max(F.struct(F.col("ingestion_timestamp").alias("__o"), whole.alias("__row")))
+                   .alias("__m")))
+    rows = (picked.select("__copies", "__m.__row.*")
             .withColumn("exchange_rate", lookup("currency", EXCHANGE_RATES, "double")))
     enriched = rows.select(
         "__copies",
