@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import LOWER, chunks, mix, shingles, words
+from strata.llm.arrays import LOWER, chunks, mix, shingles, texts, words
 from strata.llm.stages import components, flag_members, store
 
 # Shingles that one verification task holds per side.
@@ -108,15 +108,6 @@ def _sketch(width: int, percent: int):
     return run
 
 
-def _sets(width: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, *text in chunks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("node"), pa.array([h.tobytes() for h in document_sets(text, width)], pa.binary())],
-                ["node", "hashes"])
-    return run
-
-
 def verified_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect everything the similar pairs among ``sets`` connect.
 
@@ -154,10 +145,11 @@ def verified_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> l
     return links
 
 
-def _verify(percent: int):
+def _verify(width: int, percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
-        links = verified_links([np.frombuffer(h, np.uint64) for h in group["hashes"]], group["side"].to_numpy(), percent)
+        sets = list(document_sets(texts(pa.array(group["text"], pa.large_string())), width))
+        links = verified_links(sets, group["side"].to_numpy(), percent)
         return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
     return run
 
@@ -192,8 +184,8 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
         F.transform(numbers(F.col("above")), lambda j: task(own, col, own + 1, j, F.lit(0))),
         F.transform(numbers(F.col("below")), lambda j: task(own - 1, j, own, col, F.lit(1)))))
     return (members.join(loads, ["candidate", "band"]).withColumn("block", block)
-            .select("node", "candidate", F.explode(tasks).alias("task"))
-            .select("node", "candidate", "task.*"))
+            .select("doc_id", "node", "candidate", F.explode(tasks).alias("task"))
+            .select("doc_id", "node", "candidate", "task.*"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -216,11 +208,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     chosen = store(named.where("node is not null").groupBy("node")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                    .join(candidates, "node"), "similar_candidates")
-    texts = (flag_members(docs, chosen, "doc_id", "wanted").where("wanted").drop("wanted")
-             .join(chosen.select("doc_id", "node"), "doc_id").select("node", "text"))
-    sets = texts.mapInArrow(_sets(width), "node long, hashes binary")
-    links = (_blocks(chosen, percent).join(sets, "node").groupBy("candidate", "low", "i", "high", "j")
-             .applyInPandas(_verify(percent), "a long, b long"))
+    wanted = flag_members(docs, chosen, "doc_id", "wanted").where("wanted").drop("wanted")
+    links = (_blocks(chosen, percent).join(wanted, "doc_id").groupBy("candidate", "low", "i", "high", "j")
+             .applyInPandas(_verify(width, percent), "a long, b long"))
     linked = components(links)
 
     groups = (named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
