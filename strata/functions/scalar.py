@@ -139,12 +139,24 @@ def uniform_in_range(keys: Sequence[Column | str], seed: int, name: str,
 
 
 def plain_number(c: Column | str) -> Column:
-    """A number as plain decimal text: no exponent, no trailing zeros. Values
-    beyond the decimal range fall back to Spark's own text form."""
-    c = col_of(c)
-    text = c.try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(trimmed, c.cast("string"))
+    """A number as plain decimal text with all its digits: no exponent, no
+    trailing zeros. Infinity and NaN keep their names."""
+    text = col_of(c).cast("string")
+    parts = F.regexp_extract
+    pattern = r"^(-?)(\d+)(?:\.(\d+))?(?:E([+-]?\d+))?$"
+    sign, whole, fraction = (parts(text, pattern, k) for k in (1, 2, 3))
+    power = F.coalesce(parts(text, pattern, 4).try_cast("int"), F.lit(0))
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + power
+    # Pad on both sides so that the point always falls inside the digits.
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), digits,
+                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    at = F.greatest(point, F.lit(1))
+    left = F.regexp_replace(F.substring(padded, F.lit(1), at), r"^0+(?=\d)", "")
+    right = F.regexp_replace(F.substring(padded, at + 1, F.length(padded)), r"0+$", "")
+    plain = F.concat(F.when((left == "0") & (right == ""), F.lit("")).otherwise(sign), left,
+                     F.when(right == "", F.lit("")).otherwise(F.concat(F.lit("."), right)))
+    return F.when(text.rlike(pattern), plain).otherwise(text)
 
 
 def timestamp_text(c: Column | str) -> Column:

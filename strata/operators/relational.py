@@ -22,20 +22,6 @@ from pyspark.sql.window import Window
 
 from strata.functions.scalar import col_of
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The frame is cached and counted first, so the size is proven rather than
-    estimated and the count job's work is reused by the join. Beyond the bound
-    the frame is returned as is and Spark shuffles both sides.
-    """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:

@@ -23,9 +23,10 @@ from strata.operators.models import forest_importances
 from strata.operators.quality import profile_rows
 from strata.operators.quantiles import approx_quantile, exact_quantile
 from strata.operators.ranking import rank_desc
-from strata.operators.relational import broadcast_if_small, first_last_change, period_growth
+from strata.operators.relational import first_last_change, period_growth
 from strata.session import materialize, new_run_dir
 from strata.sources.files import csv_directory_scan, csv_header_groups, read_table
+from strata.sources.sinks import writes_table
 
 INDICATORS = [
     "median_exam_score", "pass_percentage", "fail_percentage", "distinction_percentage",
@@ -137,15 +138,14 @@ def clean_frame(raw: DataFrame) -> DataFrame:
     """Standardise gender and district, fill missing measures per grade, then
     clip to valid ranges. One row per input row; nothing is deduplicated.
 
-    The per-grade fill values are one row per grade; they are broadcast after
-    their size is checked, so the large table is never shuffled for the fill.
+    There is one row of fill values per grade, so adaptive execution can join
+    them without shuffling the large table.
     """
     std = raw.withColumns({
         "gender": lookup(F.lower("gender"), GENDER_CODES),
         "district": title_case_runs(strip_whitespace("district")),
     })
-    fills = broadcast_if_small(grade_fill_values(std))
-    joined = std.join(fills, "grade", "left")
+    joined = std.join(grade_fill_values(std), "grade", "left")
     filled = {c: F.coalesce(F.col(c), F.col(f"__fill_{c}")) for c in MEAN_FILLED + MEDIAN_FILLED}
     out = joined.withColumns(filled)
     out = out.withColumns({c: clip(c, lo, hi) for c, (lo, hi) in CLIP_RANGES.items()})
@@ -460,37 +460,46 @@ def _on_e(build: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, st
     return run
 
 
-yearly_enrollment = _on_e(yearly_enrollment_frame)
-gender_enrollment = _on_e(gender_enrollment_frame)
-grade_enrollment = _on_e(grade_enrollment_frame)
-district_enrollment = _on_e(district_enrollment_frame)
-score_by_year = _on_e(score_by_year_frame)
-pass_rate_by_district = _on_e(pass_rate_by_district_frame)
-attendance_vs_performance = _on_e(attendance_vs_performance_frame)
-growth_by_year = _on_e(growth_by_year_frame)
-skill_by_district = _on_e(skill_by_district_frame)
-school_performance = _on_e(school_performance_frame)
-school_metrics = _on_e(school_metrics_frame)
-school_stability = _on_e(school_stability_frame)
-school_improvement = _on_e(school_improvement_frame)
-remedial_impact = _on_e(remedial_impact_frame)
-district_performance_gap = _on_e(district_performance_gap_frame)
-district_profile = _on_e(district_profile_frame)
-resource_efficiency = _on_e(resource_efficiency_frame)
-district_growth_momentum = _on_e(district_growth_momentum_frame)
-enrollment_vs_performance = _on_e(enrollment_vs_performance_frame)
-early_warning = _on_e(early_warning_frame)
+yearly_enrollment = writes_table("gold.yearly_enrollment", "academic_year")(_on_e(yearly_enrollment_frame))
+gender_enrollment = writes_table("gold.gender_enrollment")(_on_e(gender_enrollment_frame))
+grade_enrollment = writes_table("gold.grade_enrollment", "grade")(_on_e(grade_enrollment_frame))
+district_enrollment = writes_table("gold.district_enrollment", "-total_enrollment", "district")(
+    _on_e(district_enrollment_frame))
+score_by_year = writes_table("gold.score_by_year", "academic_year")(_on_e(score_by_year_frame))
+pass_rate_by_district = writes_table("gold.pass_rate_by_district", "-avg_pass_rate", "district")(
+    _on_e(pass_rate_by_district_frame))
+attendance_vs_performance = writes_table("gold.attendance_vs_performance")(_on_e(attendance_vs_performance_frame))
+growth_by_year = writes_table("gold.growth_by_year", "academic_year")(_on_e(growth_by_year_frame))
+skill_by_district = writes_table("gold.skill_by_district", "-avg_skill_index", "district")(
+    _on_e(skill_by_district_frame))
+school_performance = writes_table("gold.school_performance")(_on_e(school_performance_frame))
+school_metrics = writes_table("gold.school_metrics")(_on_e(school_metrics_frame))
+school_stability = writes_table("gold.school_stability")(_on_e(school_stability_frame))
+school_improvement = writes_table("gold.school_improvement")(_on_e(school_improvement_frame))
+remedial_impact = writes_table("gold.remedial_impact")(_on_e(remedial_impact_frame))
+district_performance_gap = writes_table("gold.district_performance_gap")(_on_e(district_performance_gap_frame))
+district_profile = writes_table("gold.district_profile")(_on_e(district_profile_frame))
+resource_efficiency = writes_table("gold.resource_efficiency")(_on_e(resource_efficiency_frame))
+district_growth_momentum = writes_table("gold.district_growth_momentum", "district", "academic_year")(
+    _on_e(district_growth_momentum_frame))
+enrollment_vs_performance = writes_table("gold.enrollment_vs_performance")(_on_e(enrollment_vs_performance_frame))
+early_warning = writes_table("gold.early_warning")(_on_e(early_warning_frame))
 growth_features = _on_e(growth_features_frame)
 risk_labels = _on_e(risk_labels_frame)
 rule_violations = _on_e(rule_violations_frame)
-high_performing_schools = _on_e(lambda e: high_performing_frame(school_performance_frame(e)))
-dropout_risk = _on_e(lambda e: dropout_risk_frame(school_metrics_frame(e)))
+high_performing_schools = writes_table("gold.high_performing_schools")(
+    _on_e(lambda e: high_performing_frame(school_performance_frame(e))))
+dropout_risk = writes_table("gold.dropout_risk")(_on_e(lambda e: dropout_risk_frame(school_metrics_frame(e))))
 school_score = _on_e(lambda e: school_score_frame(school_metrics_frame(e)))
-school_ranking = _on_e(lambda e: school_ranking_frame(school_score_frame(school_metrics_frame(e))))
-learning_trajectory = _on_e(lambda e: learning_trajectory_frame(school_improvement_frame(e)))
+school_ranking = writes_table("gold.school_ranking")(
+    _on_e(lambda e: school_ranking_frame(school_score_frame(school_metrics_frame(e)))))
+learning_trajectory = writes_table("gold.learning_trajectory")(
+    _on_e(lambda e: learning_trajectory_frame(school_improvement_frame(e))))
 enrollment_vs_target = _on_e(lambda e: enrollment_vs_target_frame(yearly_enrollment_frame(e)))
-enrollment_importance = _on_e(lambda e: enrollment_importance_frame(growth_features_frame(e)))
-dropout_importance = _on_e(lambda e: dropout_importance_frame(risk_labels_frame(e)))
+enrollment_importance = writes_table("gold.enrollment_importance")(
+    _on_e(lambda e: enrollment_importance_frame(growth_features_frame(e))))
+dropout_importance = writes_table("gold.dropout_importance")(
+    _on_e(lambda e: dropout_importance_frame(risk_labels_frame(e))))
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

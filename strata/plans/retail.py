@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, IntegerType, StringType, StructField, StructType,
@@ -17,9 +19,9 @@ from pyspark.sql.types import (DecimalType, IntegerType, StringType, StructField
 
 from strata.functions.scalar import lookup, utc_date, utc_timestamp_from_text
 from strata.operators.relational import any_row_per_key, latest_per_key, merge_upsert
-from strata.session import new_run_dir
+from strata.session import materialize, new_run_dir
 from strata.sources.files import read_table
-from strata.sources.sinks import append_table, overwrite_table
+from strata.sources.sinks import append_table, overwrite_table, writes_table
 
 # Declared schema of a landed sales file.
 SALES_SCHEMA = StructType([
@@ -49,6 +51,9 @@ SILVER_COLUMNS = [
     "total_amount_corrected", "total_amount_usd",
 ]
 
+SALES_TABLES = ("silver.sales", "silver.sales_quarantine")
+GOLD_MARTS = ("gold.daily_sales", "gold.product_performance", "gold.store_revenue", "gold.monthly_revenue")
+
 LOG_SCHEMA = ("run_id string, table_name string, status string, processing_time timestamp, "
               "row_count int, error_message string")
 
@@ -113,20 +118,28 @@ def silver_products_frame(products: DataFrame) -> DataFrame:
     return any_row_per_key(products.where(F.col("product_id").isNotNull()), ["product_id"])
 
 
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_sales_frame(read_table(spark, data_dir, "txn_bronze"))
+
+
+@writes_table("silver.sales")
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver sales: valid, deduplicated, derived rows of all bronze sales."""
-    return silver_sales_frame(read_table(spark, data_dir, "txn_bronze"))
+    return _silver(spark, data_dir)
 
 
+@writes_table("silver.sales_quarantine")
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated bronze sales rows that fail the validity rule."""
     return quarantine_frame(read_table(spark, data_dir, "txn_bronze"))
 
 
+@writes_table("silver.stores")
 def silver_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_stores_frame(read_table(spark, data_dir, "store_master"))
 
 
+@writes_table("silver.products")
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_products_frame(read_table(spark, data_dir, "product_master"))
 
@@ -144,7 +157,7 @@ def daily_sales_frame(sales: DataFrame) -> DataFrame:
                  F.round(F.sum("total_amount_usd"), 2).alias("total_revenue_usd")))
 
 
-def daily_sales_approx_frame(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_sales_approx_frame(sales: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Daily sales with a HyperLogLog++ distinct count (relative error ``rsd``)
     for histories where the input is not known to be unique per id."""
     return (sales.groupBy(utc_date("transaction_ts_utc").alias("sales_date"))
@@ -183,25 +196,30 @@ def monthly_revenue_frame(sales: DataFrame) -> DataFrame:
             .agg(F.round(F.sum("total_amount_usd"), 2).alias("total_revenue_usd")))
 
 
+@writes_table("gold.daily_sales")
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_sales_frame(silver_sales(spark, data_dir))
+    return daily_sales_frame(_silver(spark, data_dir))
 
 
 def daily_sales_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_sales_approx_frame(silver_sales(spark, data_dir))
+    return daily_sales_approx_frame(_silver(spark, data_dir))
 
 
+@writes_table("gold.product_performance")
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_performance_frame(silver_sales(spark, data_dir),
-                                     silver_products(spark, data_dir))
+    return product_performance_frame(
+        _silver(spark, data_dir), silver_products_frame(read_table(spark, data_dir, "product_master")))
 
 
+@writes_table("gold.store_revenue")
 def store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_revenue_frame(silver_sales(spark, data_dir), silver_stores(spark, data_dir))
+    return store_revenue_frame(
+        _silver(spark, data_dir), silver_stores_frame(read_table(spark, data_dir, "store_master")))
 
 
+@writes_table("gold.monthly_revenue")
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_revenue_frame(silver_sales(spark, data_dir))
+    return monthly_revenue_frame(_silver(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- checks
@@ -224,12 +242,12 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         utc_date(utc_timestamp_from_text("transaction_timestamp")).alias("__day"))
     valid = F.col("__valid")
     return enriched.agg(
-        F.sum("__copies").cast("bigint").alias("bronze_rows"),
+        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("bronze_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_ids"),
         F.count_if(valid).cast("bigint").alias("silver_rows"),
         F.count_if(~valid).cast("bigint").alias("quarantine_rows"),
         (F.count_distinct(F.when(valid, F.col("__day")))
-         + F.max(F.when(valid & F.col("__day").isNull(), 1).otherwise(0)))
+         + F.coalesce(F.max(F.when(valid & F.col("__day").isNull(), 1)), F.lit(0)))
         .cast("bigint").alias("daily_rows"),
     )
 
@@ -268,52 +286,77 @@ def _log_frame(spark: SparkSession, run_id: str, at: datetime,
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 
-def _write_logged(spark: SparkSession, frames: dict[str, object], root: str) -> list:
-    """Write each table (a frame or a callable giving one); a failure is logged
-    and the remaining tables are still attempted."""
+def _write_logged(spark: SparkSession, frames: dict[str, object], root: str,
+                  version: int | None = None) -> list:
+    """Write each table (a frame or a callable giving one), under ``version`` if
+    given; a failure is logged and the remaining tables are still attempted."""
     entries = []
     for name, make in frames.items():
         try:
             frame = make() if callable(make) else make
-            path = f"{root}/{name}"
+            path = f"{root}/{name}" if version is None else _version_path(root, name, version)
             overwrite_table(frame, path)
             entries.append((name, "SUCCESS", spark.read.parquet(path).count(), None))
         except Exception as exc:  # the run log records failures per table
-            entries.append((name, "FAILED", 0, str(exc)[:1000]))
+            entries.append((name, "FAILED", 0, str(exc)))
     return entries
 
 
-def read_mark(spark: SparkSession, root: str, table: str) -> str:
-    """The stored cursor for ``table`` (the greatest one written), or the initial mark."""
+def sales_state(spark: SparkSession, root: str) -> tuple[str, int]:
+    """The stored cursor of silver sales and the table version that belongs to
+    it; the initial mark and -1 if nothing has been built."""
     try:
-        marks = spark.read.parquet(f"{root}/control/watermark")
-    except Exception:
-        return INITIAL_MARK
-    row = marks.where(F.col("table_name") == table).agg(F.max("last_processed_ts")).first()
-    return str(row[0]) if row and row[0] is not None else INITIAL_MARK
+        states = spark.read.parquet(f"{root}/control/watermark")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return INITIAL_MARK, -1
+    newest = states.agg(F.max(F.struct("version", "last_processed_ts"))).first()[0]
+    return str(newest["last_processed_ts"]), newest["version"]
+
+
+def _store_state(spark: SparkSession, root: str, mark: str, version: int) -> None:
+    """Make a silver version the current one. This is the last step of every run:
+    whatever a run wrote before is ignored and overwritten if it stops earlier."""
+    state = spark.createDataFrame([("silver.sales", mark, version)],
+                                  "table_name string, last_processed_ts string, version int")
+    append_table(state.withColumn("last_processed_ts", F.col("last_processed_ts").cast("timestamp_ntz")),
+                 f"{root}/control/watermark")
 
 
-def write_mark(spark: SparkSession, root: str, table: str, mark) -> None:
-    frame = spark.createDataFrame([(table, mark)], "table_name string, last_processed_ts string") \
-        .select("table_name", F.col("last_processed_ts").cast("timestamp_ntz"))
-    append_table(frame, f"{root}/control/watermark")
+def _version_path(root: str, table: str, version: int) -> str:
+    return f"{root}/{table}/version={version}"
+
+
+def current_table(spark: SparkSession, root: str, table: str = "silver.sales") -> DataFrame:
+    """Silver sales or their quarantine as of the last completed run."""
+    return spark.read.parquet(_version_path(root, table, sales_state(spark, root)[1])).select(*SILVER_COLUMNS)
+
+
+def _write_full(spark: SparkSession, bronze: DataFrame, root: str, version: int) -> list:
+    """Write silver sales and quarantine of all given rows as one version."""
+    chosen = cache(lambda: materialize(chosen_sales(bronze)))
+    return _write_logged(spark, {"silver.sales": lambda: chosen().where("__valid").drop("__valid"),
+                                 "silver.sales_quarantine": lambda: chosen().where("not __valid").drop("__valid")},
+                         root, version)
 
 
 def build_silver(spark: SparkSession, bronze: DataFrame, stores: DataFrame,
                  products: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
-    """Write silver sales, quarantine, stores and products, seed the sales cursor
-    with the greatest bronze stamp, and return the run log (also appended)."""
+    """Write silver sales, quarantine, stores and products, and return the run
+    log (also appended). The sales cursor moves to the greatest bronze stamp once
+    both sales and quarantine are written, and stays where it was if one failed."""
     run_id = run_id or uuid.uuid4().hex
     at = datetime.now()
-    entries = _write_logged(spark, {
-        "silver.sales": lambda: silver_sales_frame(bronze),
-        "silver.sales_quarantine": lambda: quarantine_frame(bronze),
+    version = sales_state(spark, root)[1] + 1
+    entries = _write_full(spark, bronze, root, version)
+    if all(status == "SUCCESS" for _, status, _, _ in entries):
+        top = bronze.agg(F.max("ingestion_timestamp")).first()[0]
+        _store_state(spark, root, INITIAL_MARK if top is None else str(top), version)
+    entries += _write_logged(spark, {
         "silver.stores": lambda: silver_stores_frame(stores),
         "silver.products": lambda: silver_products_frame(products),
     }, root)
-    top = bronze.agg(F.max("ingestion_timestamp")).first()[0]
-    if top is not None:
-        write_mark(spark, root, "silver.sales", str(top))
     log = _log_frame(spark, run_id, at, entries)
     append_table(log, f"{root}/control/silver_logs")
     return log
@@ -325,7 +368,7 @@ def build_gold(spark: SparkSession, root: str, run_id: str | None = None) -> Dat
     at = datetime.now()
 
     def sales():
-        return spark.read.parquet(f"{root}/silver.sales")
+        return current_table(spark, root)
 
     entries = _write_logged(spark, {
         "gold.daily_sales": lambda: daily_sales_frame(sales()),
@@ -386,19 +429,19 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- incremental
 
 def upsert_increment(spark: SparkSession, bronze: DataFrame, root: str,
-                     until: str | None = None) -> dict:
-    """Apply every bronze load stamped after the stored cursor (and at most
-    ``until``) to the stored silver and quarantine, then advance the cursor.
-
-    The result equals running one merge per distinct load stamp in ascending
-    order: for each stamp one row per id is chosen; valid rows replace silver
-    rows with the same non-NULL id, and the row of the latest stamp wins, so a
-    later invalid correction leaves the older valid row; invalid rows are added
-    to quarantine unless an equal row is already there; NULL ids never match.
-    Silver is written as a new version and the cursor is written last, so a
-    failed run can simply be repeated.
+                     until: str | None = None, by_load: bool = True) -> dict:
+    """Apply the bronze loads stamped after the stored cursor (and at most
+    ``until``) to silver sales and quarantine, then advance the cursor.
+
+    With ``by_load`` the result equals one merge per load stamp in ascending
+    order; otherwise all loads form one batch. In a batch one row per id is chosen.
+    Valid rows replace silver rows with the same non-NULL id, so a later invalid
+    correction leaves the older valid row; invalid ones are added to quarantine
+    unless an equal row is already there; NULL ids never match. Both tables are
+    written as a new version, which the cursor, stored last, makes current: a run
+    that stopped anywhere can be repeated without losing or doubling rows.
     """
-    mark = read_mark(spark, root, "silver.sales")
+    mark, version = sales_state(spark, root)
     cond = F.col("ingestion_timestamp") > F.lit(mark).cast("timestamp_ntz")
     if until is not None:
         cond = cond & (F.col("ingestion_timestamp") <= F.lit(until).cast("timestamp_ntz"))
@@ -407,57 +450,47 @@ def upsert_increment(spark: SparkSession, bronze: DataFrame, root: str,
     if top[1] == 0:
         return {"new_rows": 0, "mark": mark}
 
-    per_load = latest_per_key(batch, ["ingestion_timestamp", "transaction_id"],
-                              [F.lit(0)])
-    derived = derive_silver_columns(per_load).withColumn(
-        "__valid", F.coalesce(valid_sale(), F.lit(False)))
+    chosen = (latest_per_key(batch, ["ingestion_timestamp", "transaction_id"], [F.lit(0)]) if by_load
+              else latest_sale_per_transaction(batch))
+    derived = materialize(derive_silver_columns(chosen).withColumn(
+        "__valid", F.coalesce(valid_sale(), F.lit(False))))
     valid = derived.where("__valid").drop("__valid")
     keyed = latest_per_key(valid.where(F.col("transaction_id").isNotNull()),
                            ["transaction_id"], ["bronze_ingestion_timestamp"])
     incoming = keyed.unionByName(valid.where(F.col("transaction_id").isNull()))
-
-    version = _next_version(spark, root)
-    current = spark.read.parquet(_silver_path(root, version - 1))
-    overwrite_table(merge_upsert(current, incoming, "transaction_id"), _silver_path(root, version))
-
     rejects = derived.where(~F.col("__valid")).drop("__valid")
+
+    if version < 0:
+        merged, held = incoming, rejects.limit(0)
+    else:
+        merged = merge_upsert(current_table(spark, root), incoming, "transaction_id")
+        held = current_table(spark, root, "silver.sales_quarantine")
+    overwrite_table(merged, _version_path(root, "silver.sales", version + 1))
     compare = [c for c in SILVER_COLUMNS if c != "silver_processing_timestamp"]
-    quarantine_path = f"{root}/silver.sales_quarantine"
-    existing = spark.read.parquet(quarantine_path).select(*compare)
-    fresh = rejects.select(*compare).subtract(existing) \
-        .withColumn("silver_processing_timestamp", F.current_timestamp()).select(*SILVER_COLUMNS)
-    append_table(fresh, quarantine_path)
-
-    write_mark(spark, root, "silver.sales", str(top[0]))
-    log = _log_frame(spark, uuid.uuid4().hex, datetime.now(),
-                     [("silver.sales", "SUCCESS", spark.read.parquet(_silver_path(root, version)).count(),
-                       None)])
+    fresh = (rejects.select(*compare).subtract(held.select(*compare))
+             .withColumn("silver_processing_timestamp", F.current_timestamp()).select(*SILVER_COLUMNS))
+    overwrite_table(held.select(*SILVER_COLUMNS).unionByName(fresh),
+                    _version_path(root, "silver.sales_quarantine", version + 1))
+    _store_state(spark, root, str(top[0]), version + 1)
+
+    # One log row per load, with the valid rows that it brought.
+    loads = (derived.groupBy("bronze_ingestion_timestamp").agg(F.count_if("__valid").alias("n"))
+             .orderBy("bronze_ingestion_timestamp").collect())
+    at = datetime.now()
+    log = spark.createDataFrame([(uuid.uuid4().hex, "silver.sales", "SUCCESS", at, row["n"], None) for row in loads],
+                                LOG_SCHEMA)
     append_table(log, f"{root}/control/silver_logs")
     return {"new_rows": top[1], "mark": str(top[0])}
 
 
-def _silver_path(root: str, version: int) -> str:
-    return f"{root}/silver.sales_versions/v={version}"
-
-
-def _next_version(spark: SparkSession, root: str) -> int:
-    versions = spark.read.parquet(f"{root}/silver.sales_versions").select("v").distinct()
-    return versions.agg(F.max("v")).first()[0] + 1
-
-
 def start_incremental(spark: SparkSession, bronze: DataFrame, root: str, mark: str) -> None:
     """Initial full load of everything stamped at or before ``mark``."""
     initial = bronze.where(F.col("ingestion_timestamp") <= F.lit(mark).cast("timestamp_ntz"))
-    chosen = chosen_sales(initial)
-    overwrite_table(chosen.where("__valid").drop("__valid"), _silver_path(root, 0))
-    overwrite_table(chosen.where(~F.col("__valid")).drop("__valid"),
-                    f"{root}/silver.sales_quarantine")
-    write_mark(spark, root, "silver.sales", mark)
-
-
-def current_silver(spark: SparkSession, root: str) -> DataFrame:
-    version = _next_version(spark, root) - 1
-    return spark.read.parquet(_silver_path(root, version)).select(*SILVER_COLUMNS)
+    version = sales_state(spark, root)[1] + 1
+    failed = [error for _, _, _, error in _write_full(spark, initial, root, version) if error]
+    if failed:
+        raise RuntimeError(failed[0])
+    _store_state(spark, root, mark, version)
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str,
@@ -468,4 +501,29 @@ def incremental_upsert(spark: SparkSession, data_dir: str,
     bronze = read_table(spark, data_dir, "txn_bronze")
     start_incremental(spark, bronze, root, start_mark)
     upsert_increment(spark, bronze, root)
-    return current_silver(spark, root)
+    return current_table(spark, root)
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str,
+                      until: tuple[str | None, ...] = ("2024-07-01 00:00:00", "2024-10-01 00:00:00", None)) -> DataFrame:
+    """Run the retail layers once per point in time in ``until``: the first run
+    loads everything so far, each later one merges what has landed since, and all
+    rebuild the four marts. Returns rows and revenue of each table after each run."""
+    root = new_run_dir(spark, "retail_refresh")
+    bronze = read_table(spark, data_dir, "txn_bronze")
+    overwrite_table(silver_stores_frame(read_table(spark, data_dir, "store_master")), f"{root}/silver.stores")
+    overwrite_table(silver_products_frame(read_table(spark, data_dir, "product_master")), f"{root}/silver.products")
+    for run, stamp in enumerate(until, 1):
+        if run == 1 and stamp is not None:
+            start_incremental(spark, bronze, root, stamp)
+        else:
+            upsert_increment(spark, bronze, root, until=stamp, by_load=False)
+        build_gold(spark, root)
+        tables = {name: current_table(spark, root, name) for name in SALES_TABLES}
+        tables |= {name: spark.read.parquet(f"{root}/{name}") for name in GOLD_MARTS}
+        for name, table in tables.items():
+            revenue = "total_amount_usd" if name in SALES_TABLES else "total_revenue_usd"
+            append_table(table.agg(F.lit(run).alias("run"), F.lit(name).alias("table_name"),
+                                   F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                                   F.sum(revenue).alias("revenue_usd")), f"{root}/control/refresh_logs")
+    return spark.read.parquet(f"{root}/control/refresh_logs")

@@ -14,7 +14,7 @@ from strata.operators.quality import null_profile
 from strata.operators.relational import outside_bounds, threshold_filter, top_k
 from strata.session import new_run_dir
 from strata.sources.files import read_table
-from strata.sources.sinks import declare_database, save_as_table
+from strata.sources.sinks import declare_database, save_as_table, writes_table
 
 TRIP_COLUMNS = ["id", "pickup_datetime", "fare_amount", "trip_distance", "passenger_count",
                 "pickup_longitude", "pickup_latitude"]
@@ -72,18 +72,22 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records_frame(read_table(spark, data_dir, "taxi_trips"))
 
 
+@writes_table("taxi.raw_records")
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw(spark, data_dir)
 
 
+@writes_table("taxi.flagged_rides")
 def flagged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_rides_frame(_raw(spark, data_dir))
 
 
+@writes_table("taxi.weekly_stats")
 def weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_stats_frame(_raw(spark, data_dir))
 
 
+@writes_table("taxi.top_flagged_rides")
 def top_flagged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return top_flagged_frame(flagged_rides_frame(raw), weekly_stats_frame(raw))

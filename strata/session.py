@@ -59,11 +59,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Cut ``df``'s lineage by checkpointing it to the shared checkpoint folder,
-    so later branches of a plan read it instead of recomputing it. Without a
-    checkpoint folder the frame is returned as is."""
-    if checkpoint_root(df.sparkSession) is None:
-        return df
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    """Cut ``df``'s lineage, so later branches of a plan read it instead of
+    recomputing it: it is written to the shared work folder and read back."""
+    path = new_run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

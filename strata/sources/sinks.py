@@ -4,11 +4,14 @@ and the nested JSON report."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import new_run_dir
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the Parquet table at ``path``; returns the path."""
@@ -28,16 +31,20 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
-def partitioned_write(df: DataFrame, path: str, by: Sequence[str],
-                      mode: str = "overwrite") -> str:
-    """Write one folder per value combination of ``by``.
-
-    Rows are first hash-partitioned on ``by`` so each task writes whole
-    partitions: one file per folder instead of one per task per folder.
-    """
-    (df.repartition(*[F.col(c) for c in by])
-     .write.mode(mode).partitionBy(*by).parquet(path))
-    return path
+def writes_table(name: str, *order: str):
+    """Decorator for jobs: write the result as table ``name`` in a fresh run
+    folder and return it as read back. ``order`` names the columns by which the
+    result is listed; a leading ``-`` means largest first."""
+    def wrap(job):
+        @wraps(job)
+        def run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+            frame = job(spark, data_dir, **options)
+            path = overwrite_table(frame, f"{new_run_dir(spark, 'tables')}/{name}")
+            written = spark.read.schema(frame.schema).parquet(path)
+            keys = [F.desc_nulls_last(c[1:]) if c.startswith("-") else F.asc(c) for c in order]
+            return written.orderBy(*keys) if keys else written
+        return run
+    return wrap
 
 
 def save_as_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> str:

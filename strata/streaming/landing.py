@@ -51,14 +51,18 @@ def daily_facts_to_table(spark: SparkSession, landing_dir: str, schema: StructTy
     """Build each landed day's order fact (from that day's rows alone) and write
     it under its ``batch_date``.
 
-    Each micro-batch overwrites only the dates it holds (dynamic partition
-    overwrite), so replaying a batch after a failure rewrites the same days
-    with the same rows. A day must arrive as one file for its fact to see all
-    of its rows in one batch.
+    A micro-batch tells which days have new files. Each of these days is rebuilt
+    from all of its files in the landing folder, so a day may arrive in any number
+    of files, and replaying a batch after a failure writes the same rows again.
+    Landed files therefore have to stay in the folder.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = fact_orders_frame(batch, by=("batch_date",))
-        (facts.repartition("batch_date").write.mode("overwrite")
+        days = [row[0] for row in batch.select("batch_date").distinct().collect()]
+        landed = (spark.read.schema(schema).option("recursiveFileLookup", True)
+                  .option("pathGlobFilter", "*.parquet").parquet(landing_dir)
+                  .where(F.col("batch_date").isin(days)))
+        facts = fact_orders_frame(landed, by=("batch_date",))
+        (facts.hint("rebalance", "batch_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
          .parquet(fact_path))
 

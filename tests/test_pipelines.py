@@ -6,12 +6,15 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.scalar import plain_number
 from strata.operators import table_ops
-from strata.plans import education, orders, retail, taxi
+from strata.plans import education, orders, retail, taxi, warehouse
 from strata.session import new_run_dir
 from strata.sources.files import read_table
+from strata.streaming import landing
 
 SALES_COLS = "transaction_id string, transaction_timestamp string, store_id string, " \
              "product_id string, quantity int, unit_price decimal(12,2), discount decimal(12,2), " \
@@ -50,14 +53,103 @@ def test_incremental_equals_load_by_load(spark):
 
     def rows_of(root):
         return sorted((r.transaction_id or "", r.quantity)
-                      for r in retail.current_silver(spark, root).collect())
+                      for r in retail.current_table(spark, root).collect())
 
     assert rows_of(stepwise) == rows_of(batched)
     assert rows_of(batched) == [("", 1), ("", 3), ("a", 7), ("b", 2)]
-    q = spark.read.parquet(f"{batched}/silver.sales_quarantine")
+    q = retail.current_table(spark, batched, "silver.sales_quarantine")
     assert q.where(F.col("transaction_id") == "c").count() == 1
 
 
+DAY1, DAY2 = datetime(2024, 3, 1), datetime(2024, 3, 2)
+
+
+def _dimensions(spark):
+    return (spark.createDataFrame([("S1", "Shop", "North", "India")],
+                                  "store_id string, store_name string, region string, country string"),
+            spark.createDataFrame([("P1", "Pen", "Office", "Acme", 1.0)], "product_id string, product_name string, "
+                                                                           "category string, brand string, standard_price double"))
+
+
+def test_increment_follows_the_full_build_and_reaches_the_marts(spark):
+    root = new_run_dir(spark, "test_shared")
+    first = spark.createDataFrame([_sale("a", 1, DAY1), _sale("b", 2, DAY1)], SALES_COLS)
+    retail.build_silver(spark, first, *_dimensions(spark), root)
+    both = first.unionByName(spark.createDataFrame([_sale("b", 5, DAY2), _sale("c", 1, DAY2)], SALES_COLS))
+    assert retail.upsert_increment(spark, both, root)["new_rows"] == 2
+    retail.build_gold(spark, root)
+    assert spark.read.parquet(f"{root}/gold.product_performance").first().total_quantity_sold == 7
+
+
+def test_increment_starts_from_nothing_and_from_an_empty_build(spark):
+    bronze = spark.createDataFrame([_sale("a", 1, DAY1), _sale("b", 0, DAY1)], SALES_COLS)
+    fresh, built = new_run_dir(spark, "test_empty"), new_run_dir(spark, "test_empty")
+    retail.build_silver(spark, bronze.limit(0), *_dimensions(spark), built)
+    for root in (fresh, built):
+        retail.upsert_increment(spark, bronze, root)
+        assert [r.transaction_id for r in retail.current_table(spark, root).collect()] == ["a"]
+        assert retail.current_table(spark, root, "silver.sales_quarantine").count() == 1
+
+
+def test_repeating_an_increment_that_stopped_before_its_mark_doubles_nothing(spark, monkeypatch):
+    root = new_run_dir(spark, "test_stop")
+    bronze = spark.createDataFrame([_sale("a", 1, DAY1), _sale(None, 2, DAY2), _sale("x", 0, DAY2)], SALES_COLS)
+    retail.start_incremental(spark, bronze, root, "2024-03-01 00:00:00")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(retail, "_store_state", stop)
+        with pytest.raises(RuntimeError):
+            retail.upsert_increment(spark, bronze, root)
+    assert retail.current_table(spark, root).count() == 1
+    retail.upsert_increment(spark, bronze, root)
+    assert retail.current_table(spark, root).count() == 2
+    assert retail.current_table(spark, root, "silver.sales_quarantine").count() == 1
+
+
+def test_mark_stays_when_silver_cannot_be_written(spark):
+    root = new_run_dir(spark, "test_failed")
+    bronze = spark.createDataFrame([_sale("a", 1, DAY1)], SALES_COLS)
+    broken = bronze.withColumn("quantity", F.raise_error(F.lit("unreadable")).cast("int"))
+    log = {r.table_name: r for r in retail.build_silver(spark, broken, *_dimensions(spark), root).collect()}
+    assert log["silver.sales"].status == "FAILED" and "unreadable" in log["silver.sales"].error_message
+    assert log["silver.stores"].status == "SUCCESS"
+    assert retail.sales_state(spark, root) == (retail.INITIAL_MARK, -1)
+
+
+def test_fill_values_follow_a_replaced_input_file(spark, small_dir):
+    """Rows changed by another program must not meet fill values of the old file."""
+    folder = new_run_dir(spark, "test_fill")
+    raw = read_table(spark, small_dir, "enrollment_files").where("grade = 3")
+    results = []
+    for score in (10.0, 90.0):
+        frame = raw.limit(3).withColumn("avg_exam_score", F.when(F.monotonically_increasing_id() > 0, F.lit(score)))
+        frame.coalesce(1).write.mode("overwrite").parquet(f"{folder}/enrollment_files.parquet")
+        results.append({r.avg_exam_score for r in education.clean(spark, folder).collect()})
+    assert results == [{10.0}, {90.0}]
+
+
+def test_second_file_of_a_day_keeps_the_first(spark, small_dir):
+    root = new_run_dir(spark, "test_landing")
+    orders = read_table(spark, small_dir, "landing_orders")
+    valid = warehouse.fact_orders_frame(orders, by=("batch_date",))
+    day = valid.groupBy("batch_date").count().orderBy(F.desc("count")).first().batch_date
+    ids = [r.order_id for r in valid.where(F.col("batch_date") == day).select("order_id").limit(2).collect()]
+    for order in ids:
+        orders.where((F.col("batch_date") == day) & (F.col("order_id") == order)).write.mode("append").parquet(f"{root}/in")
+        landing.daily_facts_to_table(spark, f"{root}/in", orders.schema, f"{root}/facts", f"{root}/progress")
+    assert {r.order_id for r in landing.read_daily_facts(spark, f"{root}/facts").collect()} == set(ids)
+
+
+def test_plain_numbers_keep_all_digits(spark):
+    values = [0.12345678901234, 1e-12, 1e300, -2.50, 0.0, -0.0, 120.0, 1234567.891]
+    frame = spark.createDataFrame([(v,) for v in values], "v double").select(plain_number("v").alias("t"))
+    assert [r.t for r in frame.collect()] == ["0.12345678901234", "0.000000000001", "1" + "0" * 300, "-2.5", "0", "0", "120",
+                                              "1234567.891"]
+
+
 def test_taxi_layers_reconcile(spark, small_dir):
     counts = taxi.layer_counts(spark, small_dir).first()
     assert counts.flagged <= counts.raw and counts.gold_output <= 3
