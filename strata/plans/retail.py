@@ -146,6 +146,12 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- gold
 
+def revenue_usd() -> Column:
+    """Sum of the USD amounts in cents. Amounts have at most five decimals, so they
+    add up exactly as decimals and half cents never depend on the order of rows."""
+    return F.round(F.sum(F.col("total_amount_usd").cast("decimal(32,6)")), 2).cast("double")
+
+
 def daily_sales_frame(sales: DataFrame) -> DataFrame:
     """Per UTC sale day: transactions and USD revenue (rounded to cents).
 
@@ -154,7 +160,7 @@ def daily_sales_frame(sales: DataFrame) -> DataFrame:
     """
     return (sales.groupBy(utc_date("transaction_ts_utc").alias("sales_date"))
             .agg(F.count("transaction_id").cast("bigint").alias("total_orders"),
-                 F.round(F.sum("total_amount_usd"), 2).alias("total_revenue_usd")))
+                 revenue_usd().alias("total_revenue_usd")))
 
 
 def daily_sales_approx_frame(sales: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -163,7 +169,7 @@ def daily_sales_approx_frame(sales: DataFrame, rsd: float = 0.005) -> DataFrame:
     return (sales.groupBy(utc_date("transaction_ts_utc").alias("sales_date"))
             .agg(F.approx_count_distinct("transaction_id", rsd).cast("bigint")
                  .alias("total_orders_approx"),
-                 F.round(F.sum("total_amount_usd"), 2).alias("total_revenue_usd")))
+                 revenue_usd().alias("total_revenue_usd")))
 
 
 def product_performance_frame(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -171,29 +177,29 @@ def product_performance_frame(sales: DataFrame, products: DataFrame) -> DataFram
     first, so the join sees one row per product id."""
     per_product = (sales.where(F.col("product_id").isNotNull()).groupBy("product_id")
                    .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-                        F.sum("total_amount_usd").alias("__usd")))
+                        revenue_usd().alias("total_revenue_usd")))
     return (per_product.join(products.select("product_id", "product_name", "category", "brand"),
                              "product_id", "inner")
             .select("product_id", "product_name", "category", "brand", "total_quantity_sold",
-                    F.round("__usd", 2).alias("total_revenue_usd")))
+                    "total_revenue_usd"))
 
 
 def store_revenue_frame(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """USD revenue and transactions per known store, aggregated before the join."""
     per_store = (sales.where(F.col("store_id").isNotNull()).groupBy("store_id")
-                 .agg(F.sum("total_amount_usd").alias("__usd"),
+                 .agg(revenue_usd().alias("total_revenue_usd"),
                       F.count("transaction_id").cast("bigint").alias("total_transactions")))
     return (per_store.join(stores.select("store_id", "store_name", "region", "country"),
                            "store_id", "inner")
             .select("store_id", "store_name", "region", "country",
-                    F.round("__usd", 2).alias("total_revenue_usd"), "total_transactions"))
+                    "total_revenue_usd", "total_transactions"))
 
 
 def monthly_revenue_frame(sales: DataFrame) -> DataFrame:
     """USD revenue per calendar year and month of the UTC sale time."""
     day = utc_date("transaction_ts_utc")
     return (sales.groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
-            .agg(F.round(F.sum("total_amount_usd"), 2).alias("total_revenue_usd")))
+            .agg(revenue_usd().alias("total_revenue_usd")))
 
 
 @writes_table("gold.daily_sales")

@@ -59,14 +59,14 @@ WHERE rn = 1
 DAILY_SALES = _CHOSEN_SALES + """
 SELECT CAST(transaction_ts_utc AS DATE) AS sales_date,
        count(DISTINCT transaction_id) AS total_orders,
-       round(sum(total_amount_usd), 2) AS total_revenue_usd
+       CAST(round(sum(CAST(total_amount_usd AS DECIMAL(32,6))), 2) AS DOUBLE) AS total_revenue_usd
 FROM silver GROUP BY 1
 """
 
 MONTHLY_REVENUE = _CHOSEN_SALES + """
 SELECT CAST(year(transaction_ts_utc) AS INTEGER) AS year,
        CAST(month(transaction_ts_utc) AS INTEGER) AS month,
-       round(sum(total_amount_usd), 2) AS total_revenue_usd
+       CAST(round(sum(CAST(total_amount_usd AS DECIMAL(32,6))), 2) AS DOUBLE) AS total_revenue_usd
 FROM silver GROUP BY 1, 2
 """
 
