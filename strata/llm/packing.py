@@ -26,7 +26,7 @@ from strata.llm.arrays import LOWER, RollingHash, chunks, words
 from strata.llm.stages import store
 
 # Distinct words whose ids a worker keeps between texts.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 # Parts into which ranks within one length are split, so that no length is ranked by one task.
 RANK_PARTS = 256
