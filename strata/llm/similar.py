@@ -200,14 +200,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sketched = docs.mapInArrow(_sketch(width, percent), "doc_id long, n_shingles long, node long, keys array<long>")
     sketched = store(sketched, "similar_sketches")
     named = sketched.select("doc_id", "n_shingles", "node")
-    same_key = Window.partitionBy("key").orderBy("node")
-    pairs = (sketched.select("node", F.explode("keys").alias("key"))
-             .select(F.first("node").over(same_key).alias("a"), F.col("node").alias("b")).where("a != b"))
-    candidates = components(pairs).withColumnRenamed("component", "candidate")
-
-    chosen = store(named.where("node is not null").groupBy("node")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-                   .join(candidates, "node"), "similar_candidates")
+    # Each task gave keys to one document per set; ids are shorter to shuffle than set digests.
+    keyed = sketched.where("keys is not null")
+    same_key = Window.partitionBy("key").orderBy("doc_id")
+    pairs = (keyed.select("doc_id", F.explode("keys").alias("key"))
+             .select(F.first("doc_id").over(same_key).alias("a"), F.col("doc_id").alias("b")).where("a != b"))
+    candidates = components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("candidate"))
+
+    # Equal sets share all keys and so their candidate group; a group of one set has nothing to verify.
+    chosen = (keyed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+              .join(candidates, "doc_id"))
+    several = chosen.groupBy("candidate").count().where("count > 1").select("candidate")
+    chosen = store(chosen.join(several, "candidate", "left_semi"), "similar_candidates")
     wanted = flag_members(docs, chosen, "doc_id", "wanted").where("wanted").drop("wanted")
     links = (_blocks(chosen, percent).join(wanted, "doc_id").groupBy("candidate", "low", "i", "high", "j")
              .applyInPandas(_verify(width, percent), "a long, b long"))
