@@ -12,7 +12,8 @@ one task. ``rank_desc`` computes the same numbers in a partitioned way:
    number of rows in all higher buckets;
 4. inside each bucket a window partitioned by ``(group, bucket)`` adds the
    rows with a higher score in the same bucket;
-5. the ranks are joined back on ``(group, score)``, NULL-safe.
+5. the ranks are joined back on ``(group, score)``; rows without a score all take
+   the rank after the scored rows of their group, so they never share a join key.
 
 rank = 1 + rows of the same group with a strictly higher score, so ties share a
 rank and the next rank skips, and NULL scores rank after every scored row.
@@ -60,9 +61,10 @@ def rank_desc(df: DataFrame, score: str, by: Sequence[str] = (), out: str = "ran
     """Add ``out`` = 1 + rows of the same ``by`` group with a strictly higher
     ``score`` (NULL ``by`` values form their own group; NULL scores rank last)."""
     by = list(by)
-    hist = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("__n"))
-    bounds = bucket_bounds(hist, score, buckets)
-    hist = hist.withColumn("__b", bucket_of(F.col(score), bounds))
+    scored = F.col(score).isNotNull()
+    counts = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("__n"))
+    bounds = bucket_bounds(counts, score, buckets)
+    hist = counts.where(scored).withColumn("__b", bucket_of(F.col(score), bounds))
 
     totals = hist.groupBy(*by, "__b").agg(F.sum("__n").alias("__bn"))
     above = Window.partitionBy(*by).orderBy(F.col("__b").desc()) \
@@ -70,11 +72,16 @@ def rank_desc(df: DataFrame, score: str, by: Sequence[str] = (), out: str = "ran
     totals = totals.withColumn("__above", F.coalesce(F.sum("__bn").over(above), F.lit(0))) \
         .drop("__bn")
 
-    within = Window.partitionBy(*by, "__b").orderBy(F.col(score).desc_nulls_last()) \
+    within = Window.partitionBy(*by, "__b").orderBy(F.col(score).desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     ranked = null_safe_join(hist, totals, by + ["__b"])
     ranked = ranked.withColumn(
         out, (F.lit(1) + F.col("__above")
               + F.coalesce(F.sum("__n").over(within), F.lit(0))).cast("int"))
-    ranks = ranked.select(*by, score, out)
-    return null_safe_join(df, ranks, by + [score])
+    placed = null_safe_join(df.where(scored), ranked.select(*by, score, out), by + [score])
+
+    after_scored = F.lit(1) + F.coalesce(F.sum(F.when(scored, F.col("__n"))), F.lit(0))
+    last = counts.groupBy(*by).agg(after_scored.cast("int").alias(out))
+    unscored = df.where(~scored)
+    unscored = null_safe_join(unscored, last, by) if by else unscored.withColumn(out, last.scalar())
+    return placed.unionByName(unscored)

@@ -72,11 +72,8 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     if entry is None:
         raise ValueError(f"no version {version} in {root}")
     schema = StructType.fromJson(json.loads(entry["schema_json"]))
-    frames = [spark.read.schema(schema).parquet(path) for path in entry["paths"]]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    table = spark.read.option("basePath", root).schema(schema).parquet(*entry["paths"])
+    return table.select(*schema.fieldNames())
 
 
 def _commit(spark: SparkSession, root: str, version: int, operation: str, affected: int,
@@ -87,6 +84,11 @@ def _commit(spark: SparkSession, root: str, version: int, operation: str, affect
     entry.write.mode("append").parquet(f"{root}/_history")
 
 
+def _new_batch(root: str) -> str:
+    """A new data folder, named so that all folders of a version can be read as one table."""
+    return f"{root}/batch=b{uuid.uuid4().hex}"
+
+
 def _write_observed(df: DataFrame, path: str, by: Sequence[str]) -> int:
     """Write ``df`` and count its rows in the same job."""
     obs = Observation()
@@ -97,7 +99,7 @@ def _write_observed(df: DataFrame, path: str, by: Sequence[str]) -> int:
 def create_table(df: DataFrame, root: str, by: Sequence[str]) -> int:
     """Write ``df`` as version 0 (operation WRITE); returns the version."""
     spark = df.sparkSession
-    path = f"{root}/data-{uuid.uuid4().hex}"
+    path = _new_batch(root)
     rows = _write_observed(df, path, by)
     _commit(spark, root, 0, "WRITE", rows, rows, df.schema, [path])
     return 0
@@ -112,7 +114,7 @@ def commit_update(spark: SparkSession, root: str, cond: Column,
     obs = Observation()
     observed = current.observe(obs, F.count(F.lit(1)).alias("rows"),
                                F.count_if(F.coalesce(cond, F.lit(False))).alias("matched"))
-    path = f"{root}/data-{uuid.uuid4().hex}"
+    path = _new_batch(root)
     write_partitioned(update_where(observed, cond, assignments), path, by)
     got = obs.get
     version = prev["version"] + 1
@@ -125,7 +127,7 @@ def commit_delete(spark: SparkSession, root: str, cond: Column, by: Sequence[str
     """New version without the rows matching ``cond``; rows_affected = removed rows."""
     prev = _latest(spark, root)
     current = read_version(spark, root)
-    path = f"{root}/data-{uuid.uuid4().hex}"
+    path = _new_batch(root)
     rows = _write_observed(delete_where(current, cond), path, by)
     version = prev["version"] + 1
     _commit(spark, root, version, "DELETE", prev["row_count"] - rows, rows, current.schema, [path])
@@ -139,7 +141,7 @@ def commit_append(spark: SparkSession, root: str, batch: DataFrame, by: Sequence
     old_schema = StructType.fromJson(json.loads(prev["schema_json"]))
     merged = StructType(list(old_schema.fields) + [f for f in batch.schema.fields
                                                    if f.name not in old_schema.fieldNames()])
-    path = f"{root}/data-{uuid.uuid4().hex}"
+    path = _new_batch(root)
     rows = _write_observed(batch, path, by)
     version = prev["version"] + 1
     _commit(spark, root, version, "APPEND", rows, prev["row_count"] + rows, merged,

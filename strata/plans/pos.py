@@ -70,7 +70,8 @@ def clean_transactions_frame(tx: DataFrame) -> DataFrame:
     most frequent code (ties: the smallest); add discounted price and profit;
     drop exact repeats. The fill value is a scalar subquery, not a join."""
     rows = usable_rows(tx)
-    commonest = rows.select(F.mode("promo_code", deterministic=True)).scalar()
+    commonest = top_k(rows.where(F.col("promo_code").isNotNull()).groupBy("promo_code").count(), 1,
+                      [F.col("count").desc(), F.col("promo_code")]).select("promo_code").scalar()
     filled = rows.withColumn("promo_code", F.coalesce(F.col("promo_code"), commonest))
     return (filled.withColumns({
         "discounted_price": F.lit(DISCOUNT_FACTOR) * F.col("total"),

@@ -121,3 +121,13 @@ def test_update_and_delete_keep_rows_with_null_condition(spark):
     assert [r.status for r in upd.collect()] == ["CANCELLED", "CREATED", None]
     kept = delete_where(df, F.col("amount") < 210)
     assert kept.count() == 2
+
+
+def test_ranks_when_a_third_of_the_scores_is_missing(spark):
+    df = spark.createDataFrame([(float(i % 20) if i % 3 else None,) for i in range(90)], "s double")
+    scores = [r.s for r in df.collect()]
+    known = [s for s in scores if s is not None]
+    want = sorted(1 + (len(known) if s is None else sum(k > s for k in known)) for s in scores)
+    assert sorted(r.r for r in rank_desc(df, "s", out="r", buckets=8).collect()) == want
+    empty = df.where("s is null")
+    assert {r.r for r in rank_desc(empty, "s", out="r").collect()} == {1}
