@@ -57,7 +57,8 @@ def components(edges: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node's neighbours and then the
     label of that label, so paths shorten quickly. Labels are stored each round.
     """
-    both = store(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "component_edges")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = store(edges.select(F.inline(ways)).distinct(), "component_edges")
     labels = store(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
                    .select("node", F.least("node", "near").alias("component")), "component_labels")
     while True:
