@@ -69,10 +69,11 @@ def derive(source_id: str, target_uri: str, record_date: str, block: bytes) -> I
     for kind, kind_type, text in (("metadata", "application/warc-fields", metadata),
                                   ("conversion", "text/plain; charset=utf-8", plain_text(payload, content_type))):
         own, data = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>", text.encode()
+        block_digest = digest(data)
         record = write_record([("WARC-Type", kind), ("WARC-Record-ID", own), ("WARC-Refers-To", source_id),
                                ("WARC-Target-URI", target_uri), ("WARC-Date", record_date),
-                               ("WARC-Block-Digest", digest(data)), ("Content-Type", kind_type)], data)
-        yield (source_id, kind, own, source_id, target_uri, record_date, kind_type, source_digest, digest(data), text, record)
+                               ("WARC-Block-Digest", block_digest), ("Content-Type", kind_type)], data)
+        yield (source_id, kind, own, source_id, target_uri, record_date, kind_type, source_digest, block_digest, text, record)
 
 
 def _derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
