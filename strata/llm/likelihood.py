@@ -25,9 +25,9 @@ from strata.llm.stages import store
 MODEL_WORDS = 2048
 SHARED_WORDS = 1 << 19
 
-# Share of the training documents that the recurrent model learns from, passes over them, and parts of its weights.
-LEARNING_SHARE = 1 / 32
+# Passes of the recurrent model over the training documents, words that it learns from at once, and parts of its weights.
 PASSES = 2
+LEARNING_WORDS = 1 << 20
 WEIGHT_PARTS = 32
 
 # Stands for the end of a document among the word hashes.
@@ -89,16 +89,30 @@ def new_model(counts: Counts) -> RecurrentModel:
     return RecurrentModel(frequencies, counts.tokens - counts.model_tokens)
 
 
+def _runs(counts: Counts, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Model ids of the words of whole documents, about ``LEARNING_WORDS`` at a time, and their offsets."""
+    ids, sizes, held = [], [np.zeros(1, np.int64)], 0
+    for _, data, bounds in chunks(batches):
+        hashes, offsets = document_tokens(data, bounds)
+        ids.append(look_up(counts, hashes)[1])
+        sizes.append(np.diff(offsets))
+        held += len(hashes)
+        if held >= LEARNING_WORDS:
+            yield np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+            ids, sizes, held = [], sizes[:1], 0
+    if held:
+        yield np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+
 def _learn(shared, weights):
     """Train a copy of the model on the task's documents and return its weights in parts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, squares, seen = new_model(shared.value), {}, 0
         if weights is not None:
             model.unpack(weights.value)
-        for _, data, bounds in chunks(batches):
-            hashes, offsets = document_tokens(data, bounds)
-            model.train(look_up(shared.value, hashes)[1], offsets, squares)
-            seen += len(hashes)
+        for ids, offsets in _runs(shared.value, batches):
+            model.train(ids, offsets, squares)
+            seen += len(ids)
         if seen:
             parts = np.array_split(model.pack(), WEIGHT_PARTS)
             yield pa.RecordBatch.from_arrays(
@@ -113,14 +127,13 @@ def _average(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def train_model(docs: DataFrame, shared) -> np.ndarray | None:
-    """Weights learned from a fixed share of ``docs``, so that the work grows with the corpus.
+    """Weights learned from all of ``docs``.
 
-    Every task trains its own copy; the copies are averaged after each pass. None if the share is empty.
+    Every task trains its own copy; the copies are averaged after each pass. None if there are no documents.
     """
     spark, weights = docs.sparkSession, None
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 20)) < LEARNING_SHARE * (1 << 20))
     for _ in range(PASSES):
-        parts = (chosen.mapInArrow(_learn(shared, weights), "part int, seen long, values binary")
+        parts = (docs.mapInArrow(_learn(shared, weights), "part int, seen long, values binary")
                  .groupBy("part").applyInPandas(_average, "part int, values binary").collect())
         if not parts:
             return None

@@ -15,9 +15,15 @@ import numpy as np
 UNITS = 24
 CLASS_WORDS = 64
 
+# Words of one class that are computed together.
+BLOCK = 16
+
 # Steps of one window, when scoring and when training, and lanes of text at most.
 SCORE_STEPS, TRAIN_STEPS = 64, 16
-SCORE_LANES, TRAIN_LANES = 256, 16
+SCORE_LANES, TRAIN_LANES = 256, 128
+
+# What the sums of squared gradients begin with: so little that seldom words learn too.
+FIRST_SQUARES = 1e-8
 
 
 class Lanes(NamedTuple):
@@ -52,8 +58,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    x = x - x.max(axis=-1, keepdims=True)
+    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+
+
+def class_blocks(kinds: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal words into blocks of one class each: the class, the positions of its words, and which of them are no padding."""
+    order = np.argsort(kinds, kind="stable")
+    edges = np.searchsorted(kinds[order], np.arange(classes + 1))
+    blocks = -(-np.diff(edges) // BLOCK)
+    owner = np.repeat(np.arange(classes), blocks)
+    number = np.arange(len(owner)) - (np.cumsum(blocks) - blocks)[owner]
+    spots = (edges[owner] + BLOCK * number)[:, None] + np.arange(BLOCK)
+    return owner, order[np.minimum(spots, len(order) - 1)], spots < edges[owner + 1][:, None]
 
 
 class RecurrentModel:
@@ -131,13 +148,10 @@ class RecurrentModel:
         w, kinds = self.weights, ids // CLASS_WORDS
         kinds[ids == self.words] = self.classes
         logs = _log_softmax(states @ w["classes"] + w["class_bias"])[np.arange(len(ids)), kinds].astype(np.float64)
-        order = np.argsort(kinds, kind="stable")
-        edges = np.searchsorted(kinds[order], np.arange(self.classes + 1))
-        for k in range(self.classes):
-            own = order[edges[k]:edges[k + 1]]
-            if len(own):
-                inner = _log_softmax(states[own] @ w["members"][k] + w["member_bias"][k])
-                logs[own] += inner[np.arange(len(own)), ids[own] - k * CLASS_WORDS]
+        if (kinds < self.classes).any():
+            owner, at, held = class_blocks(kinds, self.classes)
+            inner = _log_softmax(states[at] @ w["members"][owner] + w["member_bias"][owner][:, None])
+            logs[at[held]] += inner[held, ids[at[held]] % CLASS_WORDS]
         return logs
 
     def train(self, ids: np.ndarray, bounds: np.ndarray, squares: dict[str, np.ndarray], rate: float = 0.05) -> None:
@@ -153,7 +167,7 @@ class RecurrentModel:
             state = states[-1]
             gradients = self._gradients(before[window], lanes.begins[window], lanes.ids[window], states, steps)
             for name, (rows, gradient) in gradients.items():
-                sums = squares.setdefault(name, np.full_like(self.weights[name], 1e-3))
+                sums = squares.setdefault(name, np.full_like(self.weights[name], FIRST_SQUARES))
                 sums[rows] += gradient * gradient
                 self.weights[name][rows] -= rate * gradient / np.sqrt(sums[rows])
 
@@ -168,17 +182,16 @@ class RecurrentModel:
         error *= scale
         back = error @ w["classes"].T
         out = {"classes": (slice(None), flat.T @ error), "class_bias": (slice(None), error.sum(axis=0))}
-        touched = np.unique(kinds[kinds < self.classes])
-        members = np.zeros((len(touched), n, CLASS_WORDS), np.float32)
-        member_bias = np.zeros((len(touched), CLASS_WORDS), np.float32)
-        for at, k in enumerate(touched):
-            own = np.flatnonzero(kinds == k)
-            error = np.exp(_log_softmax(flat[own] @ w["members"][k] + w["member_bias"][k]))
-            error[np.arange(len(own)), words[own] - k * CLASS_WORDS] -= 1
-            error *= scale
-            back[own] += error @ w["members"][k].T
-            members[at], member_bias[at] = flat[own].T @ error, error.sum(axis=0)
-        out |= {"members": (touched, members), "member_bias": (touched, member_bias)}
+        if (kinds < self.classes).any():
+            owner, at, held = class_blocks(kinds, self.classes)
+            table, given = w["members"][owner], flat[at]
+            error = np.exp(_log_softmax(given @ table + w["member_bias"][owner][:, None]))
+            error[held, words[at[held]] % CLASS_WORDS] -= 1
+            error *= scale * held[:, :, None]
+            back[at[held]] += (error @ table.transpose(0, 2, 1))[held]
+            touched, first = np.unique(owner, return_index=True)
+            out |= {"members": (touched, np.add.reduceat(given.transpose(0, 2, 1) @ error, first, axis=0)),
+                    "member_bias": (touched, np.add.reduceat(error.sum(axis=1), first, axis=0))}
 
         upstream = np.zeros(states.shape, np.float32)
         upstream[real] = back
@@ -194,7 +207,7 @@ class RecurrentModel:
             through = np.concatenate([gate, again, new * reset], axis=1)
             recurrent += state.T @ through
             carried = np.where(begins[t][:, None], np.float32(0), total * update + through @ w["state"].T)
-        rows, which = np.unique(before, return_inverse=True)
-        summed = np.zeros((len(rows), 3 * n), np.float32)
-        np.add.at(summed, which.ravel(), inputs.reshape(-1, 3 * n))
+        order = np.argsort(before, axis=None, kind="stable")
+        rows, edges = np.unique(before.ravel()[order], return_index=True)
+        summed = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], edges, axis=0)
         return out | {"state": (slice(None), recurrent), "inputs": (rows, summed)}
