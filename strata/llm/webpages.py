@@ -3,7 +3,7 @@
 A streaming parser cuts a page into blocks. Blocks with much text per tag are
 content, menus and link lists are not; a Gaussian filter over neighbouring blocks
 keeps short paragraphs between long ones. Two clusters of the smoothed ratios give
-the threshold. The selected blocks point out the section that holds the article,
+the threshold. The smallest section around all selected blocks holds the article,
 whose headings and short paragraphs belong to the text as well.
 """
 
@@ -35,17 +35,19 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SECTIONS = frozenset("article body div main section td".split())
 
-# Width of the Gaussian filter in blocks, and the least share of content that the article's section holds.
+ARTICLES = frozenset("article main".split())
+
+# Width of the Gaussian filter in blocks.
 SPREAD = 1.0
-SHARE = 0.8
 
 
 class Block(NamedTuple):
-    """Text of a block, tags seen since the one before, the sections around it, and whether it lies aside."""
+    """Text of a block, tags seen since the one before, the sections and articles around it, and whether it lies aside."""
 
     text: str
     tags: int
     sections: tuple[int, ...]
+    articles: tuple[int, ...]
     aside: bool
 
 
@@ -63,7 +65,8 @@ class BlockParser(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.blocks.append(Block(text, self.tags, tuple(n for *_, n in self.open if n), any(e[2] for e in self.open)))
+            self.blocks.append(Block(text, self.tags, tuple(n for *_, n in self.open if n),
+                                     tuple(e[3] for e in self.open if e[0] in ARTICLES), any(e[2] for e in self.open)))
             self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,7 +80,7 @@ class BlockParser(HTMLParser):
         about = dict(attrs)
         names = f"{about.get('class') or ''} {about.get('id') or ''}".lower()
         # An article's own header holds its title.
-        inner = tag == "header" and any(e[0] in ("article", "main") for e in self.open)
+        inner = tag == "header" and any(e[0] in ARTICLES for e in self.open)
         aside = (tag in ASIDE and not inner) or about.get("role") in ASIDE_ROLES or (
             tag not in ("html", "body", "article", "main") and not inner and bool(ASIDE_NAMES.search(names))) or (
             "hidden" in about)
@@ -138,12 +141,10 @@ def main_text(html: str) -> str:
     kernel = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * SPREAD ** 2))
     smooth = np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
     chosen = smooth >= content_threshold(smooth) if smooth.max() > 2 * smooth.min() else np.ones(len(blocks), bool)
-    held: dict[int, float] = {}
-    for block, size in zip(blocks, sizes * chosen):
-        for section in block.sections:
-            held[section] = held.get(section, 0.0) + size
-    # Sections are numbered as they open, so the last one that holds enough is the innermost.
-    article = max((s for s, size in held.items() if size >= SHARE * (sizes * chosen).sum()), default=0)
+    content = [b for b, own in zip(blocks, chosen) if own]
+    shared = set(content[0].sections).intersection(*(b.sections for b in content))
+    # Sections are numbered as they open, so the last one is the innermost; an article is taken whole.
+    article = max(shared.intersection(content[0].articles) or shared, default=0)
     return "\n".join(b.text for b in blocks if not article or article in b.sections)
 
 
