@@ -24,9 +24,9 @@ ASIDE = frozenset("nav header footer aside form dialog menu button".split())
 
 # Words in class or id attributes that mark menus, notices, adverts and comments.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
+    r"(?<![^\s_-])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
     r"menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|share|sharing|sidebar|social|"
-    r"sponsor|sponsored|subscribe|widget)(?:$|[\s_-])")
+    r"sponsor|sponsored|subscribe|widget)(?![^\s_-])")
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 
 # Elements that stay within a block; all others begin a new one. Void elements have no end.
@@ -42,12 +42,16 @@ SPREAD = 1.0
 
 
 class Block(NamedTuple):
-    """Text of a block, tags seen since the one before, the sections and articles around it, and whether it lies aside."""
+    """Text of a block, tags seen since the one before, and whether it lies aside.
+
+    Also the numbers of the sections, the articles, and the elements named like something aside around it.
+    """
 
     text: str
     tags: int
     sections: tuple[int, ...]
     articles: tuple[int, ...]
+    named: tuple[int, ...]
     aside: bool
 
 
@@ -57,16 +61,17 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # name, silent, aside, section number
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # name, silent, aside, number as section, as named aside
         self.parts: list[str] = []
-        self.tags = self.sections = 0
+        self.tags = self.numbers = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.blocks.append(Block(text, self.tags, tuple(n for *_, n in self.open if n),
-                                     tuple(e[3] for e in self.open if e[0] in ARTICLES), any(e[2] for e in self.open)))
+            self.blocks.append(Block(text, self.tags, tuple(e[3] for e in self.open if e[3]),
+                                     tuple(e[3] for e in self.open if e[0] in ARTICLES),
+                                     tuple(e[4] for e in self.open if e[4]), any(e[2] for e in self.open)))
             self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,15 +85,13 @@ class BlockParser(HTMLParser):
         about = dict(attrs)
         names = f"{about.get('class') or ''} {about.get('id') or ''}".lower()
         # An article's own header holds its title.
-        inner = tag == "header" and any(e[0] in ARTICLES for e in self.open)
-        aside = (tag in ASIDE and not inner) or about.get("role") in ASIDE_ROLES or (
-            tag not in ("html", "body", "article", "main") and not inner and bool(ASIDE_NAMES.search(names))) or (
-            "hidden" in about)
-        section = 0
-        if tag in SECTIONS:
-            self.sections += 1
-            section = self.sections
-        self.open.append((tag, tag in SILENT, aside, section))
+        within = any(e[0] in ARTICLES for e in self.open)
+        inner = tag == "header" and within
+        aside = (tag in ASIDE and not inner) or about.get("role") in ASIDE_ROLES or "hidden" in about
+        named = tag not in ("html", "body", "article", "main") and not inner and bool(
+            set(ASIDE_NAMES.findall(names)) - ({"header"} if within else set()))
+        self.numbers += 1
+        self.open.append((tag, tag in SILENT, aside, self.numbers * (tag in SECTIONS), self.numbers * named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # in HTML the slash closes nothing
@@ -105,7 +108,7 @@ class BlockParser(HTMLParser):
                 break  # a stray end tag closes nothing outside its block
 
     def handle_data(self, data: str) -> None:
-        if not any(silent for _, silent, _, _ in self.open):
+        if not any(e[1] for e in self.open):
             self.parts.append(data)
 
 
@@ -117,6 +120,26 @@ def page_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
+def without_named_asides(blocks: list[Block]) -> list[Block]:
+    """Leave out elements named like something aside, but not those around the largest article or most of its text.
+
+    On a page without articles, the text of the whole page takes the article's place.
+    """
+    sizes: dict[int, int] = {}
+    for block in blocks:
+        for article in block.articles:
+            sizes[article] = sizes.get(article, 0) + len(block.text)
+    main = max(sizes, key=sizes.get, default=0)
+    scope = [b for b in blocks if not main or main in b.articles]
+    held: dict[int, int] = {}
+    for block in scope:
+        for element in block.named:
+            held[element] = held.get(element, 0) + len(block.text)
+    most = sum(len(b.text) for b in scope) / 2
+    spared = {element for element, size in held.items() if element < main or size > most}
+    return [b for b in blocks if spared.issuperset(b.named)]
+
+
 def content_threshold(ratios: np.ndarray) -> float:
     """Border between two clusters of values (one-dimensional 2-means, started at the extremes)."""
     low, high = ratios.min(), ratios.max()
@@ -132,7 +155,7 @@ def content_threshold(ratios: np.ndarray) -> float:
 
 def main_text(html: str) -> str:
     """The article of a page, one block per line; empty if the page has no text outside menus and the like."""
-    blocks = [b for b in page_blocks(html) if not b.aside]
+    blocks = without_named_asides([b for b in page_blocks(html) if not b.aside])
     if not blocks:
         return ""
     sizes = np.array([len(b.text) for b in blocks], float)
