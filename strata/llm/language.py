@@ -119,14 +119,15 @@ def classify(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> tupl
     if not model.languages:
         return [UNKNOWN] * len(judged), np.zeros(len(judged))
     scores = np.tile(model.priors, (len(judged), 1)).T.copy()
-    filled = np.flatnonzero(judged)
-    for _, spots in buckets(points):
-        if not len(filled) or not len(spots):
+    for length, spots in buckets(points):
+        # Only n-grams that lie within a text count for it; what lies between two such runs is summed apart.
+        filled = np.flatnonzero(judged & (np.diff(offsets) >= length))
+        if not len(filled):
             continue
-        # An n-gram belongs to the text that it starts in; the last of a text may reach into the next by a letter.
-        first = np.minimum(offsets[filled], len(spots) - 1)
+        edges = np.stack([offsets[filled], offsets[filled + 1] - length + 1], axis=1).ravel()
+        spots = np.append(spots, 0)
         for own, weights in zip(scores, model.weights):
-            own[filled] += np.add.reduceat(weights[spots], first, dtype=np.float64)
+            own[filled] += np.add.reduceat(weights[spots], edges, dtype=np.float64)[::2]
     best = scores.argmax(axis=0)
     chances = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
     return ([model.languages[k] if known else UNKNOWN for k, known in zip(best, judged)],
