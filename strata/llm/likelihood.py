@@ -22,7 +22,7 @@ from strata.llm.neural import RecurrentModel
 from strata.llm.stages import store
 
 # Words that the recurrent model tells apart, and words whose counts every task holds.
-MODEL_WORDS = 2048
+MODEL_WORDS = 16384
 SHARED_WORDS = 1 << 19
 
 # Passes of the recurrent model over the training documents, words that it learns from at once, and parts of its weights.

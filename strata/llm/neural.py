@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 UNITS = 24
-CLASS_WORDS = 64
+CLASS_WORDS = 128
 
 # Words of one class that are computed together.
 BLOCK = 16
