@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes handled at once; a longer text forms a chunk of its own.
-CHUNK_BYTES = 2 << 20
+# Bytes handled at once, at up to 50 bytes of temporary arrays for each; a longer
+# text forms a chunk of its own.
+CHUNK_BYTES = 1 << 19
 
 # Words are separated by the ASCII space and the control characters 9 to 13.
 SPACE = np.zeros(256, dtype=bool)
@@ -108,9 +109,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def words(data: np.ndarray, bounds: np.ndarray, hashed: RollingHash | None = None) -> Words:
-    """Split texts at white space and hash each word."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, bounds: np.ndarray, hashed: RollingHash | None = None,
+          between: np.ndarray = SPACE) -> Words:
+    """Split texts at white space, or at the bytes marked in ``between``, and hash each word."""
+    inside = ~between[data]
     edges = bounds[(bounds > 0) & (bounds < len(data))]
     first = inside.copy()
     first[1:] &= ~inside[:-1]

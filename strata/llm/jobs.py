@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from strata.llm.benchmarks import find_leaks
 from strata.llm.language import predict_language, train_language_model
 from strata.llm.likelihood import score_documents
+from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_documents
+from strata.llm.phrases import mine_phrases
 from strata.llm.quality import judge_quality
 from strata.llm.repeats import remove_repeats
+from strata.llm.search import search_documents
 from strata.llm.secrets import scan_secrets, train_network
 from strata.llm.similar import similar_documents
 from strata.llm.webpages import extract_main_text
@@ -84,3 +87,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left after removing 100-byte strings that occur earlier."""
     return remove_repeats(_table(spark, data_dir, "documents"), length=100)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"), longest=4, least=30, percent=80, limit=2000)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, to review what a model could learn of it."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), limit=10)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of all sources takes each document; labelled quality raises or lowers its chance."""
+    weight = F.when(F.col("quality") == 1, 4.0).when(F.col("quality") == 0, 1.0).otherwise(2.0)
+    labels = _table(spark, data_dir, "labels").select("doc_id", weight.alias("weight"))
+    return mix_sources(_table(spark, data_dir, "documents"), labels, share=1.5, most=2, weights=(5, 2, 1))
