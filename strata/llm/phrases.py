@@ -10,7 +10,9 @@ partition, where they are merged.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +39,10 @@ NUMBER = (1 << NUMBER_BITS) - 1
 
 # Phrases in a container before it bursts, and in a trie before it hands out subtrees.
 CONTAINER = 1 << 14
-TRIE = 1 << 20
+TRIE = 3 << 18
+
+# Numbered words after which a trie starts afresh.
+WORDS = 1 << 19
 
 # A word or phrase with more than this share of all words is common. There are at most as many per length.
 COMMON = 4096
@@ -81,7 +86,7 @@ class PhraseTrie:
     """Phrases of one length and their counts, as a trie over word numbers.
 
     A path of one word leads to a hash container that maps the words after it to
-    a count; single words share one container. A container that grows too large bursts into one per second word.
+    a count; single words are counted by number. A container that grows too large bursts into one per second word.
     """
 
     def __init__(self, length: int, common: np.ndarray):
@@ -92,77 +97,81 @@ class PhraseTrie:
         self.numbers: dict[int, int] = {}
         self.words: list[bytes] = []
         self.langs: list[str] = []
-        self.containers: dict[int, dict[int, int]] = {}
+        self.singles = np.zeros(0, np.int64)
+        self.containers: defaultdict[int, dict[int, int]] = defaultdict(dict)
         self.burst: set[int] = set()
         self.size = 0
 
     def number(self, found: Found, data: np.ndarray, owners: np.ndarray, langs: list[str]) -> np.ndarray:
         """The number of each word; new words get the next ones."""
         distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-        numbers = self.numbers
-        for word, spot in zip(distinct.tolist(), first.tolist()):
-            if word not in numbers:
-                numbers[word] = len(numbers)
-                self.words.append(data[found.starts[spot]:found.ends[spot]].tobytes())
-                self.langs.append(langs[owners[spot]])
-        return np.array([numbers[word] for word in distinct.tolist()], np.int64)[which]
+        numbers = np.fromiter(map(self.numbers.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.numbers) + np.arange(len(new))
+        self.numbers.update(zip(distinct[new].tolist(), numbers[new].tolist()))
+        spots, text = first[new], data.tobytes()
+        self.words += [text[start:end] for start, end in zip(found.starts[spots].tolist(), found.ends[spots].tolist())]
+        self.langs += [langs[owner] for owner in owners[spots].tolist()]
+        return numbers[which]
 
     def add(self, phrases: list[np.ndarray]) -> None:
         """Count phrases, given as one array of word numbers per place."""
-        first = phrases[0] if self.length > 1 else np.zeros(len(phrases[0]), np.int64)
-        rest = phrases[-1] if self.length < 3 else np.zeros(len(first), np.int64)
-        for place in phrases[1:] if self.length > 2 else []:
+        first = phrases[0]
+        if self.length == 1:
+            counts = np.bincount(first, minlength=len(self.numbers))
+            counts[:len(self.singles)] += self.singles
+            self.singles, self.size = counts, len(counts)
+            return
+        rest = np.zeros(len(first), np.int64)
+        for place in phrases[1:]:
             rest = rest << NUMBER_BITS | place
+        below = NUMBER_BITS * (self.length - 2)
         if self.burst:
             deep = np.isin(first, np.fromiter(self.burst, np.int64))
-            below = NUMBER_BITS * (self.length - 2)
             first = np.where(deep, (first + 1) << NUMBER_BITS | rest >> below, first)
             rest = np.where(deep, rest & ((1 << below) - 1), rest)
         order = np.lexsort((rest, first))
         first, rest = first[order], rest[order]
         new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
-        containers, grown = self.containers, set()
+        containers = self.containers
         for path, key, count in zip(first[new].tolist(), rest[new].tolist(), np.diff(np.append(new, len(first))).tolist()):
-            own = containers.get(path)
-            if own is None:
-                own = containers[path] = {}
-            if key in own:
-                own[key] += count
-            else:
-                own[key] = count
-                self.size += 1
-                if len(own) > CONTAINER:
-                    grown.add(path)
+            own = containers[path]
+            own[key] = own.get(key, 0) + count
         if self.length > 2:
-            for path in grown:
-                if path <= NUMBER:
-                    self._split(path)
+            for path in [path for path, own in containers.items() if len(own) > CONTAINER and path <= NUMBER]:
+                self._split(path)
+        self.size = sum(map(len, containers.values()))
 
     def _split(self, path: int) -> None:
         below = NUMBER_BITS * (self.length - 2)
         self.burst.add(path)
         for key, count in self.containers.pop(path).items():
-            self.containers.setdefault((path + 1) << NUMBER_BITS | key >> below, {})[key & ((1 << below) - 1)] = count
+            self.containers[(path + 1) << NUMBER_BITS | key >> below][key & ((1 << below) - 1)] = count
 
     def take(self, keep: int) -> pa.RecordBatch:
         """Remove the largest subtrees until at most ``keep`` phrases are left, as one run sorted by phrase."""
         below = NUMBER_BITS * (self.length - 2)
-        first, rest, counts = [], [], []
+        paths, runs = [], []
         for path in sorted(self.containers, key=lambda path: -len(self.containers[path])):
             if self.size <= keep:
                 break
-            own = self.containers.pop(path)
-            self.size -= len(own)
-            deep = path > NUMBER
-            first.append(np.full(len(own), (path >> NUMBER_BITS) - 1 if deep else path))
-            rest.append(np.fromiter(own.keys(), np.int64, len(own)) | ((path & NUMBER) << below if deep else 0))
-            counts.append(np.fromiter(own.values(), np.int64, len(own)))
-        if not first:
+            paths.append(path)
+            runs.append(self.containers.pop(path))
+            self.size -= len(runs[-1])
+        sizes = [len(run) for run in runs]
+        counts = np.append(self.singles, np.fromiter(chain.from_iterable(run.values() for run in runs), np.int64, sum(sizes)))
+        self.singles = np.zeros(0, np.int64)
+        if not len(counts):
             return pa.RecordBatch.from_pylist([], RUN)
-        first, rest, counts = (np.concatenate(part) for part in (first, rest, counts))
-        places = [rest >> NUMBER_BITS * k & NUMBER for k in range(max(self.length - 2, 0), -1, -1)]
-        if self.length > 1:
-            places.insert(0, first)
+        if self.length == 1:
+            places = [np.arange(len(counts))]
+        else:
+            path = np.repeat(np.array(paths), sizes)
+            rest = np.fromiter(chain.from_iterable(runs), np.int64, len(path))
+            deep = path > NUMBER
+            rest |= np.where(deep, (path & NUMBER) << below, 0)
+            places = [np.where(deep, (path >> NUMBER_BITS) - 1, path),
+                      *[rest >> NUMBER_BITS * k & NUMBER for k in range(self.length - 2, -1, -1)]]
         first = places[0]
         known = pa.array(self.words, pa.binary()).cast(pa.string())
         hashes = np.fromiter(self.numbers, np.uint64, len(self.numbers))
@@ -189,18 +198,21 @@ def _count(length: int, shared):
             found = find_words(data, bounds, langs)
             owners = np.searchsorted(bounds, found.starts, side="right") - 1
             spots = phrase_spots(found, length, frequent)
-            step = NUMBER // 4  # a very long text may hold more words than there are numbers
+            step = NUMBER - WORDS - length  # a very long text may hold more words than there are numbers
             for begin in range(0, len(found.starts), step):
                 here = spots[np.searchsorted(spots, begin):np.searchsorted(spots, begin + step)] - begin
                 if not len(here):
                     continue
-                part = slice(begin, begin + step + length - 1)
-                if len(trie.numbers) + step + length > NUMBER:
+                if len(trie.numbers) > WORDS:
                     yield trie.take(0)
                     trie.clear()
-                numbers = trie.number(Found(*[column[part] for column in found]), data, owners[part], langs)
+                numbers = np.zeros(min(step + length, len(found.starts) - begin), np.int64)
+                for k in range(length):
+                    numbers[here + k] = 1
+                used = np.flatnonzero(numbers)
+                numbers[used] = trie.number(Found(*[column[begin + used] for column in found]), data, owners[begin + used], langs)
                 trie.add([numbers[here + k] for k in range(length)])
-                if trie.size > TRIE:
+                if length > 1 and trie.size > TRIE:
                     yield trie.take(TRIE // 2)
         yield trie.take(0)
     return run
