@@ -158,6 +158,11 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, lowest: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose language is known with at least the given score."""
+    """The rows, with all their columns, whose language is known with at least the given score.
+
+    A model that knows no language, as after training without labels, rejects nothing.
+    """
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(_label(lambda: shared.value, lowest), docs.schema)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import LOWER, chunks, mix, shingles, words
-from strata.llm.stages import store
+from strata.llm.stages import join_popular, store
 
 # Marks and line ends that no phrase crosses.
 BREAKS = np.zeros(256, dtype=bool)
@@ -293,10 +293,7 @@ def score_phrases(tables: list[DataFrame], total: int) -> DataFrame:
         *[F.struct(F.lit(f"{side}{k}").alias("place"), F.when(size > k, part).alias("part"))
           for k in cuts for side, part in (("l", _part(F.lit(1), F.lit(k))), ("r", _part(F.lit(k + 1), size)))]),
         lambda part: part.part.isNotNull())).alias("cut")).select("lang", "phrase", "a", "cut.*")
-    shared = F.col("times") * COMMON > total
-    seen = parts.join(F.broadcast(counts.where(shared)), ["lang", "part"], "left")
-    rest = seen.where("times is null").drop("times").join(counts.where(~shared), ["lang", "part"])
-    counted = (seen.where("times is not null").unionByName(rest).groupBy("lang", "phrase")
+    counted = (join_popular(parts, counts, ["lang", "part"], F.col("times") * COMMON > total).groupBy("lang", "phrase")
                .agg(F.first("a").alias("a"), *[F.max(F.when(F.col("place") == f"{side}{k}", F.col("times"))).alias(f"{side}{k}")
                                                for k in cuts for side in "lr"]))
     scored = [F.when(F.col(f"l{k}").isNotNull(), F.struct(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import LOWER, chunks, mix, shingles, texts, words
-from strata.llm.stages import components, flag_members, store
+from strata.llm.stages import components, flag_members, join_popular, store
 
 # Shingles that one verification task holds per side.
 BLOCK_SHINGLES = 1 << 21
@@ -27,6 +27,9 @@ BLOCK_SHINGLES = 1 << 21
 # Bits of one sketch part.
 PART_BITS = 1 << 20
 
+# A set with more than this share of all documents is joined without a shuffle.
+POPULAR = 4096
+
 # With fewer parts than this, shingles are dealt again when a part stays empty.
 FEW_PARTS = 16
 
@@ -147,10 +150,10 @@ def verified_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> l
 
 def _verify(width: int, percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        nodes = group["node"].to_numpy()
+        names = group["first"].to_numpy()
         sets = list(document_sets(texts(pa.array(group["text"], pa.large_string())), width))
         links = verified_links(sets, group["side"].to_numpy(), percent)
-        return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
+        return pd.DataFrame({"a": [names[i] for i, _ in links], "b": [names[j] for _, j in links]}, dtype="int64")
     return run
 
 
@@ -184,8 +187,8 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
         F.transform(numbers(F.col("above")), lambda j: task(own, col, own + 1, j, F.lit(0))),
         F.transform(numbers(F.col("below")), lambda j: task(own - 1, j, own, col, F.lit(1)))))
     return (members.join(loads, ["candidate", "band"]).withColumn("block", block)
-            .select("doc_id", "node", "candidate", F.explode(tasks).alias("task"))
-            .select("doc_id", "node", "candidate", "task.*"))
+            .select("doc_id", "first", "candidate", F.explode(tasks).alias("task"))
+            .select("doc_id", "first", "candidate", "task.*"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -208,18 +211,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     candidates = components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("candidate"))
 
     # Equal sets share all keys and so their candidate group; a group of one set has nothing to verify.
+    # Each set is named by its smallest document, so that the smallest name of a group is its answer.
+    sets = store(named.where("node is not null").groupBy("node")
+                 .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "similar_sets")
     chosen = (keyed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
               .join(candidates, "doc_id"))
     several = chosen.groupBy("candidate").count().where("count > 1").select("candidate")
-    chosen = store(chosen.join(several, "candidate", "left_semi"), "similar_candidates")
+    chosen = store(chosen.join(several, "candidate", "left_semi").join(sets.drop("copies"), "node"), "similar_candidates")
     wanted = flag_members(docs, chosen, "doc_id", "wanted").where("wanted").drop("wanted")
     links = (_blocks(chosen, percent).join(wanted, "doc_id").groupBy("candidate", "low", "i", "high", "j")
              .applyInPandas(_verify(width, percent), "a long, b long"))
-    linked = components(links)
-
-    groups = (named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-              .join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = groups.join(smallest, "component").select("node", "component_id")
-    return (named.join(classes, "node", "left")
+    linked = components(links).select(F.col("node").alias("first"), F.col("component").alias("component_id"))
+    classes = sets.join(linked, "first", "left").select("node", "copies", F.coalesce("component_id", "first").alias("component_id"))
+    return (join_popular(named, classes, ["node"], F.col("copies") * POPULAR > named.count())
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
