@@ -25,9 +25,9 @@ from strata.llm.stages import store
 MODEL_WORDS = 16384
 SHARED_WORDS = 1 << 19
 
-# Passes of the recurrent model over the training documents, words that it learns from at once, and parts of its weights.
+# Passes of the recurrent model over the training documents, words that it works on at once, and parts of its weights.
 PASSES = 2
-LEARNING_WORDS = 1 << 20
+RUN_WORDS = 1 << 20
 WEIGHT_PARTS = 32
 
 # Stands for the end of a document among the word hashes.
@@ -89,19 +89,23 @@ def new_model(counts: Counts) -> RecurrentModel:
     return RecurrentModel(frequencies, counts.tokens - counts.model_tokens)
 
 
-def _runs(counts: Counts, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Model ids of the words of whole documents, about ``LEARNING_WORDS`` at a time, and their offsets."""
-    ids, sizes, held = [], [np.zeros(1, np.int64)], 0
-    for _, data, bounds in chunks(batches):
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Word hashes of whole documents, about ``RUN_WORDS`` at a time: doc_ids, hashes, and offsets.
+
+    Long runs let many texts pass through the recurrent model side by side.
+    """
+    ids, words_found, sizes, held = [], [], [], 0
+    for rows, data, bounds in chunks(batches):
         hashes, offsets = document_tokens(data, bounds)
-        ids.append(look_up(counts, hashes)[1])
+        ids.append(rows.column("doc_id"))
+        words_found.append(hashes)
         sizes.append(np.diff(offsets))
         held += len(hashes)
-        if held >= LEARNING_WORDS:
-            yield np.concatenate(ids), np.cumsum(np.concatenate(sizes))
-            ids, sizes, held = [], sizes[:1], 0
+        if held >= RUN_WORDS:
+            yield pa.concat_arrays(ids), np.concatenate(words_found), np.append(0, np.cumsum(np.concatenate(sizes)))
+            ids, words_found, sizes, held = [], [], [], 0
     if held:
-        yield np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+        yield pa.concat_arrays(ids), np.concatenate(words_found), np.append(0, np.cumsum(np.concatenate(sizes)))
 
 
 def _learn(shared, weights):
@@ -110,9 +114,9 @@ def _learn(shared, weights):
         model, squares, seen = new_model(shared.value), {}, 0
         if weights is not None:
             model.unpack(weights.value)
-        for ids, offsets in _runs(shared.value, batches):
-            model.train(ids, offsets, squares)
-            seen += len(ids)
+        for _, hashes, offsets in _runs(batches):
+            model.train(look_up(shared.value, hashes)[1], offsets, squares)
+            seen += len(hashes)
         if seen:
             parts = np.array_split(model.pack(), WEIGHT_PARTS)
             yield pa.RecordBatch.from_arrays(
@@ -148,15 +152,14 @@ def _score(shared, weights):
         if weights.value is not None:
             model.unpack(weights.value)
         sums = lambda values, offsets: np.diff(np.append(0, np.cumsum(values))[offsets])
-        for rows, data, bounds in chunks(batches):
-            hashes, offsets = document_tokens(data, bounds)
+        for docs, hashes, offsets in _runs(batches):
             found, ids = look_up(counts, hashes)
             logs = np.log10(np.maximum(found, 0) + 1.0)
             rest = ids == counts.model_types
             missing = np.flatnonzero(found < 0)
             edges = np.searchsorted(missing, offsets)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(offsets), pa.int64()),
+                [docs, pa.array(np.diff(offsets), pa.int64()),
                  pa.array(sums(found > 0, offsets), pa.int64()), pa.array(sums(logs, offsets)),
                  pa.array(model.score(ids, offsets) / np.log(10) + sums(np.where(rest, logs, 0.0), offsets)),
                  pa.array(sums(rest, offsets), pa.int64()),
@@ -181,13 +184,14 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     weights = spark.sparkContext.broadcast(train_model(learned, shared))
     scored = store(docs.select("doc_id", "text").mapInArrow(
         _score(shared, weights), "doc_id long, n_tokens long, n_known long, logs double, score double, n_rest long, "
-                                 "missing array<long>"), "likelihood_scores")
-    rare = (scored.select("doc_id", F.explode("missing").alias("word")).join(counts, "word")
-            .groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))
+                                 "missing array<long>")
+                   .withColumn("row", F.monotonically_increasing_id()), "likelihood_scores")  # copies of a row stay apart
+    rare = (scored.select("row", F.explode("missing").alias("word")).join(counts, "word")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")))
     size = F.log10(F.lit(float(totals.tokens + totals.types + 1)))
     rest = F.log10(F.lit(float(totals.tokens - totals.model_tokens + totals.types - totals.model_types + 1)))
     more_logs = F.coalesce("more_logs", F.lit(0.0))
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + more_logs - F.col("n_tokens") * size).alias("base_score"),

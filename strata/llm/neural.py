@@ -15,12 +15,12 @@ import numpy as np
 UNITS = 24
 CLASS_WORDS = 128
 
-# Words of one class that are computed together.
-BLOCK = 16
-
 # Steps of one window, when scoring and when training, and lanes of text at most.
 SCORE_STEPS, TRAIN_STEPS = 64, 16
-SCORE_LANES, TRAIN_LANES = 256, 128
+SCORE_LANES, TRAIN_LANES = 256, 1024
+
+# Windows that training cuts a run of texts into at least, if it has enough lanes; the weights change after each.
+WINDOWS = 64
 
 # What the sums of squared gradients begin with: so little that seldom words learn too.
 FIRST_SQUARES = 1e-8
@@ -53,24 +53,38 @@ def arrange(ids: np.ndarray, bounds: np.ndarray, most: int) -> Lanes:
     return Lanes(table, begins, lane, start)
 
 
+def stream(ids: np.ndarray, bounds: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts, laid end to end, into lanes of equal length: their ids (-1 pads) and which of them begin a text.
+
+    A text that is cut goes on in the next lane without what came before, which only training can bear.
+    """
+    count = int(np.clip(len(ids) // (TRAIN_STEPS * WINDOWS), 1, most))
+    length = -(-len(ids) // count)
+    table, begins = np.full(count * length, -1, np.int64), np.zeros(count * length, bool)
+    table[:len(ids)] = ids
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    return (np.ascontiguousarray(part.reshape(count, length).T) for part in (table, begins))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+    """Log probabilities from unscaled ones, in place."""
+    x -= x.max(axis=-1, keepdims=True)
+    x -= np.log(np.exp(x).sum(axis=-1, keepdims=True))
+    return x
+
 
+def class_runs(kinds: np.ndarray, classes: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that brings words of one class together, and each class's number, first and last place in it.
 
-def class_blocks(kinds: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal words into blocks of one class each: the class, the positions of its words, and which of them are no padding."""
+    Words of the last class, which has no members, are left out.
+    """
     order = np.argsort(kinds, kind="stable")
     edges = np.searchsorted(kinds[order], np.arange(classes + 1))
-    blocks = -(-np.diff(edges) // BLOCK)
-    owner = np.repeat(np.arange(classes), blocks)
-    number = np.arange(len(owner)) - (np.cumsum(blocks) - blocks)[owner]
-    spots = (edges[owner] + BLOCK * number)[:, None] + np.arange(BLOCK)
-    return owner, order[np.minimum(spots, len(order) - 1)], spots < edges[owner + 1][:, None]
+    return order[:edges[-1]], [(int(k), int(edges[k]), int(edges[k + 1])) for k in np.flatnonzero(np.diff(edges))]
 
 
 class RecurrentModel:
@@ -120,11 +134,11 @@ class RecurrentModel:
             states[t] = state
         return states
 
-    def _inputs(self, lanes: Lanes) -> np.ndarray:
+    def _inputs(self, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """The word before each word; texts begin with a word of their own, and padding counts as rare."""
-        before = np.full(lanes.ids.shape, self.words + 1, np.int64)
-        before[1:] = np.where(lanes.ids[:-1] < 0, self.words, lanes.ids[:-1])
-        before[lanes.begins] = self.words + 1
+        before = np.full(ids.shape, self.words + 1, np.int64)
+        before[1:] = np.where(ids[:-1] < 0, self.words, ids[:-1])
+        before[begins] = self.words + 1
         return before
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -132,7 +146,7 @@ class RecurrentModel:
         if not len(ids):
             return np.zeros(len(bounds) - 1)
         lanes = arrange(ids, bounds, SCORE_LANES)
-        before = self._inputs(lanes)
+        before = self._inputs(lanes.ids, lanes.begins)
         state = np.zeros((lanes.ids.shape[1], UNITS), np.float32)
         logs = np.zeros((len(before) + 1, before.shape[1]))
         for first in range(0, len(before), SCORE_STEPS):
@@ -148,24 +162,30 @@ class RecurrentModel:
         w, kinds = self.weights, ids // CLASS_WORDS
         kinds[ids == self.words] = self.classes
         logs = _log_softmax(states @ w["classes"] + w["class_bias"])[np.arange(len(ids)), kinds].astype(np.float64)
-        if (kinds < self.classes).any():
-            owner, at, held = class_blocks(kinds, self.classes)
-            inner = _log_softmax(states[at] @ w["members"][owner] + w["member_bias"][owner][:, None])
-            logs[at[held]] += inner[held, ids[at[held]] % CLASS_WORDS]
+        order, runs = class_runs(kinds, self.classes)
+        logs[order] += _log_softmax(self._members(states[order], runs))[np.arange(len(order)), ids[order] % CLASS_WORDS]
         return logs
 
-    def train(self, ids: np.ndarray, bounds: np.ndarray, squares: dict[str, np.ndarray], rate: float = 0.05) -> None:
+    def _members(self, states: np.ndarray, runs: list[tuple[int, int, int]]) -> np.ndarray:
+        """For states in order of class, the unscaled log probability of each member of the class."""
+        out = np.empty((len(states), CLASS_WORDS), np.float32)
+        for kind, first, last in runs:
+            np.matmul(states[first:last], self.weights["members"][kind], out=out[first:last])
+            out[first:last] += self.weights["member_bias"][kind]
+        return out
+
+    def train(self, ids: np.ndarray, bounds: np.ndarray, squares: dict[str, np.ndarray], rate: float = 0.2) -> None:
         """One pass of truncated backpropagation with Adagrad; ``squares`` holds its sums between calls."""
         if not len(ids):
             return
-        lanes = arrange(ids, bounds, TRAIN_LANES)
-        before = self._inputs(lanes)
-        state = np.zeros((lanes.ids.shape[1], UNITS), np.float32)
+        table, begins = stream(ids, bounds, TRAIN_LANES)
+        before = self._inputs(table, begins)
+        state = np.zeros((table.shape[1], UNITS), np.float32)
         for first in range(0, len(before), TRAIN_STEPS):
             window, steps = slice(first, first + TRAIN_STEPS), []
-            states = self._run(before[window], lanes.begins[window], state, steps)
+            states = self._run(before[window], begins[window], state, steps)
             state = states[-1]
-            gradients = self._gradients(before[window], lanes.begins[window], lanes.ids[window], states, steps)
+            gradients = self._gradients(before[window], begins[window], table[window], states, steps)
             for name, (rows, gradient) in gradients.items():
                 sums = squares.setdefault(name, np.full_like(self.weights[name], FIRST_SQUARES))
                 sums[rows] += gradient * gradient
@@ -182,16 +202,21 @@ class RecurrentModel:
         error *= scale
         back = error @ w["classes"].T
         out = {"classes": (slice(None), flat.T @ error), "class_bias": (slice(None), error.sum(axis=0))}
-        if (kinds < self.classes).any():
-            owner, at, held = class_blocks(kinds, self.classes)
-            table, given = w["members"][owner], flat[at]
-            error = np.exp(_log_softmax(given @ table + w["member_bias"][owner][:, None]))
-            error[held, words[at[held]] % CLASS_WORDS] -= 1
-            error *= scale * held[:, :, None]
-            back[at[held]] += (error @ table.transpose(0, 2, 1))[held]
-            touched, first = np.unique(owner, return_index=True)
-            out |= {"members": (touched, np.add.reduceat(given.transpose(0, 2, 1) @ error, first, axis=0)),
-                    "member_bias": (touched, np.add.reduceat(error.sum(axis=1), first, axis=0))}
+        order, runs = class_runs(kinds, self.classes)
+        if runs:
+            given = flat[order]
+            error = np.exp(_log_softmax(self._members(given, runs)))
+            error[np.arange(len(order)), words[order] % CLASS_WORDS] -= 1
+            error *= scale
+            table = np.empty((len(runs), n, CLASS_WORDS), np.float32)
+            below = np.empty_like(given)
+            for row, (kind, first, last) in enumerate(runs):
+                np.matmul(given[first:last].T, error[first:last], out=table[row])
+                np.matmul(error[first:last], w["members"][kind].T, out=below[first:last])
+            back[order] += below
+            touched = np.array([kind for kind, _, _ in runs])
+            out |= {"members": (touched, table),
+                    "member_bias": (touched, np.add.reduceat(error, [first for _, first, _ in runs], axis=0))}
 
         upstream = np.zeros(states.shape, np.float32)
         upstream[real] = back
