@@ -24,11 +24,15 @@ ASIDE = frozenset("nav header footer aside form dialog menu button".split())
 
 # Words in class or id attributes that mark menus, notices, adverts and comments.
 ASIDE_NAMES = re.compile(
-    r"(?<![^\s_-])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
+    r"(?<![^\s_-])(?:ad|ads|advert|alert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
     r"menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|share|sharing|sidebar|social|"
     r"sponsor|sponsored|subscribe|widget)(?![^\s_-])")
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 
+# What a head may hold; any other element ends a head that was left open.
+HEAD = frozenset("base link meta noscript script style template title".split())
+
 # Elements that stay within a block; all others begin a new one. Void elements have no end.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -76,6 +80,8 @@ class BlockParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag not in HEAD and self.open and self.open[-1][0] == "head":
+            self.open.pop()
         if tag not in INLINE:
             self.end_block()
         elif tag == "br":
@@ -83,7 +89,7 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         about = dict(attrs)
-        names = f"{about.get('class') or ''} {about.get('id') or ''}".lower()
+        names = CAMEL.sub("-", f"{about.get('class') or ''} {about.get('id') or ''}").lower()
         # An article's own header holds its title.
         within = any(e[0] in ARTICLES for e in self.open)
         inner = tag == "header" and within
