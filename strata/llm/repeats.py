@@ -238,15 +238,26 @@ def _with_runs(docs: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     return flag_members(docs, runs, "doc_id", "listed").where("listed").drop("listed").join(lists, "doc_id", "left")
 
 
+def _one_per_id(docs: DataFrame) -> DataFrame:
+    """One row per doc_id; of several, the smallest text stays."""
+    repeated = store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeat_ids")
+    if repeated.isEmpty():
+        return docs
+    flagged = flag_members(docs, repeated, "doc_id", "again")
+    return (flagged.where("not again").drop("again")
+            .unionByName(flagged.where("again").groupBy("doc_id").agg(F.min("text").alias("text"))))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier means a smaller doc_id, or the same document and an earlier start.
     Strings are judged on the input, so overlapping repeats all count. Returns
     doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256 of
-    the remaining bytes. Null texts are empty; other columns are ignored.
+    the remaining bytes. Null texts are empty; other columns are ignored. Rows of one
+    doc_id count as one document, the one with the smallest text.
     """
-    docs = docs.select("doc_id", "text")
+    docs = _one_per_id(docs.select("doc_id", "text"))
     anchor = Window.partitionBy("anchor")
     ordered = anchor.orderBy("content", "doc_id", "start")
     runs = (docs.mapInArrow(_anchor_runs(length), "doc_id long, start long, extent long, anchor long, "
