@@ -7,6 +7,7 @@ few numpy passes instead of a Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -54,9 +55,18 @@ def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def give_back_memory() -> None:
+    """Return memory that earlier tasks freed to the system; worker processes outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries need and have it
+    if trim is not None:
+        trim(0)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
            size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut record batches into runs of rows with about ``size`` bytes of text."""
+    give_back_memory()
     for batch in batches:
         data, bounds = texts(batch.column(column))
         first = 0

@@ -14,7 +14,6 @@ from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from strata.llm.arrays import LOWER, RollingHash, chunks, words
 from strata.llm.stages import store
 
 # Distinct words whose ids a worker keeps between texts.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 # Parts into which ranks within one length are split, so that no length is ranked by one task.
 RANK_PARTS = 256
@@ -96,15 +95,9 @@ class WordEncoder:
         return flat[where], np.append(0, stops)[np.searchsorted(starts, bounds)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, kept from task to task."""
-    return WordEncoder(path)
-
-
 def _pieces(tokenizer: str, capacity: int, closing: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = WordEncoder(tokenizer)  # not kept for later tasks, which may need the memory
         for rows, data, bounds in chunks(batches):
             ids, offsets = encoder.batch(data, bounds)
             out: list[tuple[int, int, int, int, int]] = []
