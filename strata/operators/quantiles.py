@@ -16,7 +16,7 @@ The result equals pandas' default (linear) quantile and Spark's ``percentile``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,11 @@ from strata.operators.ranking import DEFAULT_BUCKETS, bucket_bounds, bucket_of
 from strata.operators.relational import null_safe_join
 
 
-def exact_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
-                   out: str = "quantile", count_out: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One row per ``by`` group that has a non-NULL ``value``: the ``q`` quantile
-    of its non-NULL values (and their count when ``count_out`` is given)."""
+def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = (),
+                    count_out: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row per ``by`` group that has a non-NULL ``value``, with the named
+    quantiles of its non-NULL values (and their count when ``count_out`` is given),
+    all from one histogram."""
     by = list(by)
     v = F.col(value)
     hist = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
@@ -40,11 +40,12 @@ def exact_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
     totals = hist.groupBy(*by, "__b").agg(F.sum("__n").alias("__bn"))
     before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy(*by)
+    wanted = F.array(*[F.struct(F.lit(name).alias("__name"), F.lit(float(q)).alias("__q")) for name, q in quantiles.items()])
     totals = (totals
               .withColumn("__start", F.coalesce(F.sum("__bn").over(before), F.lit(0)))
-              .withColumn("__total", F.sum("__bn").over(group)))
-    pos = (F.col("__total") - 1).cast("double") * F.lit(float(q))
-    totals = (totals.withColumn("__pos", pos)
+              .withColumn("__total", F.sum("__bn").over(group))
+              .select("*", F.inline(wanted))
+              .withColumn("__pos", (F.col("__total") - 1).cast("double") * F.col("__q"))
               .withColumn("__lo", F.floor("__pos"))
               .withColumn("__hi", F.ceil("__pos")))
 
@@ -52,27 +53,32 @@ def exact_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
         return (F.col("__start") <= F.col(p)) & (F.col(p) < F.col("__start") + F.col("__bn"))
 
     targets = totals.where(holds("__lo") | holds("__hi")) \
-        .select(*by, "__b", "__start", "__total", "__pos", "__lo", "__hi")
+        .select(*by, "__b", "__name", "__start", "__total", "__pos", "__lo", "__hi")
 
     cand = null_safe_join(hist, targets, by + ["__b"])
-    running = Window.partitionBy(*by, "__b").orderBy(value) \
+    running = Window.partitionBy(*by, "__name", "__b").orderBy(value) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = cand.withColumn("__end", F.col("__start") + F.sum("__n").over(running)) \
         .withColumn("__first", F.col("__end") - F.col("__n"))
 
-    def value_at(p: str):
-        return F.max(F.when((F.col("__first") <= F.col(p)) & (F.col(p) < F.col("__end")), v))
-
-    res = cand.groupBy(*by).agg(
-        F.first("__pos").alias("__pos"), F.first("__lo").alias("__lo"),
-        F.first("__total").alias("__total"),
-        value_at("__lo").alias("__vlo"), value_at("__hi").alias("__vhi"))
-    frac = F.col("__pos") - F.col("__lo")
-    quantile = F.col("__vlo").cast("double") + frac * (F.col("__vhi") - F.col("__vlo")).cast("double")
-    cols = [*[F.col(b) for b in by], quantile.alias(out)]
-    if count_out:
-        cols.append(F.col("__total").cast("bigint").alias(count_out))
-    return res.select(*cols)
+    def value_at(p: str, name: str):
+        here = (F.col("__name") == name) & (F.col("__first") <= F.col(p)) & (F.col(p) < F.col("__end"))
+        return F.max(F.when(here, v)).cast("double")
+
+    def interpolated(name: str):
+        part = F.max(F.when(F.col("__name") == name, F.col("__pos") - F.col("__lo")))
+        low = value_at("__lo", name)
+        return (low + part * (value_at("__hi", name) - low)).alias(name)
+
+    res = cand.groupBy(*by).agg(F.first("__total").cast("bigint").alias("__total"), *map(interpolated, quantiles))
+    return res.select(*by, *quantiles, *([F.col("__total").alias(count_out)] if count_out else []))
+
+
+def exact_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
+                   out: str = "quantile", count_out: str | None = None,
+                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``exact_quantiles`` for a single quantile."""
+    return exact_quantiles(df, value, {out: q}, by, count_out, buckets)
 
 
 def approx_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),

@@ -202,3 +202,23 @@ def drop_last_rows(df: DataFrame, order: str, n: int) -> DataFrame:
             .withColumn("__i", F.explode(F.sequence(F.lit(1), keep)))
             .select(*df.columns))
     return before.unionByName(kept)
+
+
+def as_of(wanted: DataFrame, listings: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """The ``value`` of each ``key`` as it was known on each ``day``.
+
+    ``wanted`` holds distinct (key, day) pairs; ``listings`` rows (key, day, value). The
+    latest listing up to the day counts, before the first one the first, and for a NULL
+    day the latest of all; of several values on one day the smallest non-NULL one. A key
+    that is not listed, or NULL, gets NULL. There is no range join: both sides are put
+    in one order by day, and each group holds at most one row per day of either.
+    """
+    known = (listings.where(F.col(key).isNotNull()).groupBy(key, day)
+             .agg(F.struct(F.min(value).alias("value")).alias("known")).withColumn("asked", F.lit(False)))
+    asked = wanted.select(key, day, F.lit(None).cast(known.schema["known"].dataType).alias("known"),
+                          F.lit(True).alias("asked"))
+    order = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_last(), "asked")
+    before = F.last("known", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("known", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    return (known.unionByName(asked).withColumn("known", F.coalesce(before, after)).where("asked")
+            .select(key, day, F.col("known.value").alias(value)))

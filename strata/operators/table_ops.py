@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.scalar import plain_number, timestamp_text
+from strata.operators.ranking import bucket_of
 
 HISTORY_SCHEMA = ("version bigint, operation string, rows_affected bigint, row_count bigint, "
                   "committed_at timestamp, schema_json string, paths array<string>")
@@ -149,6 +150,33 @@ def commit_append(spark: SparkSession, root: str, batch: DataFrame, by: Sequence
     return version
 
 
+def read_added(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The rows that ``version`` wrote to new data folders: all rows of a first
+    write, the batch of an append."""
+    entry, before = _latest(spark, root, version), _latest(spark, root, version - 1)
+    new = [path for path in entry["paths"] if before is None or path not in before["paths"]]
+    schema = StructType.fromJson(json.loads(entry["schema_json"]))
+    return spark.read.option("basePath", root).schema(schema).parquet(*new).select(*schema.fieldNames())
+
+
+def inserted_rows(df: DataFrame) -> DataFrame:
+    """Change rows of an insert: the new rows under ``change_type`` 'insert'."""
+    return df.select(F.lit("insert").alias("change_type"), "*")
+
+
+def updated_rows(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
+    """Change rows of ``update_where``: each matching row before and after, in one scan."""
+    after = F.struct(*[(assignments[c] if c in assignments else F.col(c)).alias(c) for c in df.columns])
+    change = lambda kind, row: F.struct(F.lit(kind).alias("change_type"), row.alias("row"))
+    both = F.array(change("update_before", F.struct(*df.columns)), change("update_after", after))
+    return df.where(cond).select(F.inline(both)).select("change_type", "row.*")
+
+
+def deleted_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Change rows of ``delete_where``: the removed rows under ``change_type`` 'delete'."""
+    return df.where(cond).select(F.lit("delete").alias("change_type"), "*")
+
+
 def compact_files(spark: SparkSession, src: str, dst: str, target_files: int) -> str:
     """Rewrite the Parquet table at ``src`` into at most ``target_files`` files at
     ``dst`` without a shuffle (``coalesce`` merges input splits). The source is
@@ -166,6 +194,36 @@ def cluster_by(spark: SparkSession, df: DataFrame, column: str, files: int, dst:
     return dst
 
 
+def range_bounds(df: DataFrame, column: str, buckets: int) -> list:
+    """Where to cut ``column`` into about ``buckets`` ranges with equally many rows;
+    works for any type that can be sorted. At most ``buckets`` values."""
+    lows = (df.select(column).where(F.col(column).isNotNull()).repartitionByRange(buckets, column)
+            .groupBy(F.spark_partition_id().alias("part")).agg(F.min(column).alias("low")).collect())
+    return sorted(row["low"] for row in lows)[1:]
+
+
+def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
+    """One number from the bits of several in turn, highest first (a Z-order curve)."""
+    total = F.lit(0)
+    for bit in range(bits):
+        for place, number in enumerate(numbers):
+            own = F.shiftright(number, bit).bitwiseAND(F.lit(1))
+            total = total + F.shiftleft(own, bit * len(numbers) + len(numbers) - 1 - place)
+    return total
+
+
+def cluster_by_columns(df: DataFrame, columns: Sequence[str], files: int, dst: str, bits: int = 4) -> str:
+    """Rewrite ``df`` into at most ``files`` files clustered on several columns at once,
+    so that a filter on any of them can skip files by their smallest and largest values.
+
+    Each column is cut into ``2 ** bits`` ranges of equally many rows; files follow the
+    interleaved range numbers. NULLs lie in the first range."""
+    numbers = [F.greatest(bucket_of(F.col(c), range_bounds(df, c, 1 << bits)), F.lit(0)) for c in columns]
+    (df.withColumn("__z", interleave_bits(numbers, bits)).repartitionByRange(files, "__z")
+     .sortWithinPartitions("__z", *columns).drop("__z").write.mode("errorifexists").parquet(dst))
+    return dst
+
+
 def file_stats(spark: SparkSession, path: str) -> DataFrame:
     """Data files holding rows of the table at ``path``: count, bytes, rows."""
     files = (spark.read.parquet(path)

@@ -368,6 +368,19 @@ RISK_FEATURES = {
 RISK_RULE_FEATURES = [f for f in RISK_FEATURES if f != "averageexam_score"]
 
 
+def cohort_progression_frame(e: DataFrame) -> DataFrame:
+    """Students of each school and year who have a cohort one grade higher a year later,
+    and how many that cohort holds. Cohorts without a successor are left out."""
+    cohorts = (e.where(F.col("school_id").isNotNull() & F.col("grade").isNotNull()).groupBy("school_id", "academic_year", "grade")
+               .agg(F.coalesce(F.sum("enrolled_students"), F.lit(0.0)).alias("size")))
+    later = cohorts.select("school_id", (F.col("academic_year") - 1).alias("academic_year"),
+                           (F.col("grade") - 1).alias("grade"), F.col("size").alias("next_size"))
+    students, following = F.sum("size"), F.sum("next_size")
+    return (cohorts.join(later, ["school_id", "academic_year", "grade"]).groupBy("school_id", "academic_year")
+            .agg(F.count(F.lit(1)).alias("cohorts"), students.alias("students"), following.alias("next_year_students"),
+                 F.when(students != 0, following / students).alias("progression_rate")))
+
+
 def growth_features_frame(e: DataFrame) -> DataFrame:
     """Per school and year: enrolment, its growth from the previous recorded
     year, and eight means; rows with any NULL are dropped."""
@@ -460,6 +473,7 @@ def _on_e(build: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, st
     return run
 
 
+cohort_progression = _on_e(cohort_progression_frame)
 yearly_enrollment = writes_table("gold.yearly_enrollment", "academic_year")(_on_e(yearly_enrollment_frame))
 gender_enrollment = writes_table("gold.gender_enrollment")(_on_e(gender_enrollment_frame))
 grade_enrollment = writes_table("gold.grade_enrollment", "grade")(_on_e(grade_enrollment_frame))

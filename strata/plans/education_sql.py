@@ -272,3 +272,12 @@ SELECT CAST(""" + " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in _CL
          AS invalid_growth
 FROM e
 """
+
+COHORT_PROGRESSION = _CLEAN + """
+, cohorts AS (SELECT school_id, academic_year, grade, coalesce(sum(enrolled_students), 0) AS size FROM e
+              WHERE school_id IS NOT NULL AND grade IS NOT NULL GROUP BY ALL)
+SELECT a.school_id, a.academic_year, count(*) AS cohorts, sum(a.size) AS students, sum(b.size) AS next_year_students,
+       sum(b.size) / nullif(sum(a.size), 0) AS progression_rate
+FROM cohorts a JOIN cohorts b ON a.school_id = b.school_id AND b.academic_year = a.academic_year + 1 AND b.grade = a.grade + 1
+GROUP BY a.school_id, a.academic_year
+"""

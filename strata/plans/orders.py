@@ -91,18 +91,30 @@ def create_orders_table(t0: DataFrame, root: str) -> int:
     return table_ops.create_table(t0.select(*TABLE_COLUMNS), root, PARTITION_COLUMNS)
 
 
+def created_to_paid():
+    """Condition and new values of the status update."""
+    return F.col("status") == "CREATED", {"status": F.lit("PAID")}
+
+
+def band_to_cancelled(lo: float = 50.0, hi: float = 200.0):
+    """Condition and new values of the cancellation band."""
+    return F.col("amount").between(lo, hi), {"status": F.lit("CANCELLED")}
+
+
+def small_order(below: float = 210.0):
+    return F.col("amount") < below
+
+
 def mark_created_paid(spark: SparkSession, root: str) -> int:
-    return table_ops.commit_update(spark, root, F.col("status") == "CREATED",
-                                   {"status": F.lit("PAID")}, PARTITION_COLUMNS)
+    return table_ops.commit_update(spark, root, *created_to_paid(), PARTITION_COLUMNS)
 
 
 def cancel_band(spark: SparkSession, root: str, lo: float = 50.0, hi: float = 200.0) -> int:
-    return table_ops.commit_update(spark, root, F.col("amount").between(lo, hi),
-                                   {"status": F.lit("CANCELLED")}, PARTITION_COLUMNS)
+    return table_ops.commit_update(spark, root, *band_to_cancelled(lo, hi), PARTITION_COLUMNS)
 
 
 def delete_small(spark: SparkSession, root: str, below: float = 210.0) -> int:
-    return table_ops.commit_delete(spark, root, F.col("amount") < below, PARTITION_COLUMNS)
+    return table_ops.commit_delete(spark, root, small_order(below), PARTITION_COLUMNS)
 
 
 def append_evolving(spark: SparkSession, root: str) -> int:
@@ -205,6 +217,39 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "version", "operation", "rows_affected", "row_count", "committed_at")
 
 
+def change_feed(spark: SparkSession, data_dir: str, first: int = 0, last: int = 4) -> DataFrame:
+    """Row-level changes of the orders table from version ``first`` to ``last``.
+
+    Adding inserted and updated-after rows and taking away the others gives every
+    version again, so a copy of the table can follow without reading it anew."""
+    root = new_run_dir(spark, "orders")
+    run_lifecycle(spark, _t0(spark, data_dir), root)
+    before = lambda version: table_ops.read_version(spark, root, version - 1)
+    steps = [
+        lambda: table_ops.inserted_rows(table_ops.read_added(spark, root, 0)),
+        lambda: table_ops.updated_rows(before(1), *created_to_paid()),
+        lambda: table_ops.inserted_rows(table_ops.read_added(spark, root, 2)),
+        lambda: table_ops.updated_rows(before(3), *band_to_cancelled()),
+        lambda: table_ops.deleted_rows(before(4), small_order()),
+    ]
+    feed = None
+    for version in range(max(first, 0), min(last, len(steps) - 1) + 1):
+        changes = steps[version]().withColumn("version", F.lit(version).cast("bigint"))
+        feed = changes if feed is None else feed.unionByName(changes, allowMissingColumns=True)
+    if feed is None:
+        raise ValueError(f"no versions from {first} to {last}")
+    missing = {c: F.lit(None).cast("string") for c in EVOLVED_COLUMNS if c not in feed.columns}
+    return feed.withColumns(missing).select("version", "change_type", *EVOLVED_COLUMNS)
+
+
+def cluster_by_customer_and_time(spark: SparkSession, data_dir: str, files: int = 16) -> DataFrame:
+    """Rewrite clustered on customer and order time together, so that a filter on
+    either one skips files; read back."""
+    dst = f"{new_run_dir(spark, 'orders')}/clustered"
+    table_ops.cluster_by_columns(read_table(spark, data_dir, "web_orders"), ["customer_id", "order_timestamp"], files, dst)
+    return spark.read.parquet(dst).select(*[f.name for f in ORDERS_SCHEMA.fields])
+
+
 def cluster_by_customer(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
     """Rewrite clustered on customer id into at most ``files`` files; read back."""
     dst = f"{new_run_dir(spark, 'orders')}/clustered"

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.scalar import format_date, iso_date_from_text
 from strata.operators.quality import duplicate_row_count, null_mask
-from strata.operators.relational import drop_last_rows, top_k
+from strata.operators.quantiles import exact_quantiles
+from strata.operators.relational import drop_last_rows, null_safe_join, top_k
 from strata.session import new_run_dir
 from strata.sources.files import read_table
 from strata.sources.sinks import json_report, keyed_map
@@ -185,3 +186,31 @@ def write_summary_report(tx: DataFrame, path: str, above: float = 50.0) -> str:
     (high_value_frame(tx, above).orderBy("transaction_id")
      .write.mode("overwrite").json(f"{path}/high_value_transactions"))
     return path
+
+
+def basket_statistics_frame(tx: DataFrame) -> DataFrame:
+    """Number, mean, spread, range and quartiles of the row totals of each store."""
+    total = F.col("total")
+    plain = tx.groupBy("store_id").agg(
+        F.count(total).alias("baskets"), F.avg(total).alias("average_basket"), F.stddev_samp(total).alias("stddev_basket"),
+        F.min(total).alias("min_basket"), F.max(total).alias("max_basket"))
+    quartiles = exact_quantiles(tx, "total", {"lower_quartile": 0.25, "median_basket": 0.5, "upper_quartile": 0.75}, ["store_id"])
+    return null_safe_join(plain, quartiles, ["store_id"], "left").select(
+        "store_id", "baskets", "average_basket", "stddev_basket", "min_basket", "lower_quartile", "median_basket",
+        "upper_quartile", "max_basket")
+
+
+def basket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket statistics of every store, also of those without any total."""
+    return basket_statistics_frame(_tx(spark, data_dir))
+
+
+def row_lookup_frame(tx: DataFrame, transaction_id: int) -> DataFrame:
+    """The last transaction by id, once, and every row of the given id."""
+    last = top_k(tx, 1, [F.desc_nulls_last("transaction_id")]).select(F.lit("last").alias("pick"), "*")
+    return last.unionByName(tx.where(F.col("transaction_id") == transaction_id).select(F.lit("id").alias("pick"), "*"))
+
+
+def row_lookup(spark: SparkSession, data_dir: str, transaction_id: int = 501) -> DataFrame:
+    """Single transactions: the last one, and those with a given id."""
+    return row_lookup_frame(_tx(spark, data_dir), transaction_id)

@@ -88,3 +88,15 @@ SELECT transaction_id, store_id IS NULL AS store_id_missing,
        promo_code IS NULL AS promo_code_missing
 FROM pos_transactions
 """
+
+BASKET_STATISTICS = """
+SELECT store_id, count(total) AS baskets, avg(total) AS average_basket, stddev_samp(total) AS stddev_basket,
+       min(total) AS min_basket, quantile_cont(total, 0.25) AS lower_quartile, quantile_cont(total, 0.5) AS median_basket,
+       quantile_cont(total, 0.75) AS upper_quartile, max(total) AS max_basket
+FROM pos_transactions GROUP BY store_id
+"""
+
+ROW_LOOKUP = """
+SELECT * FROM (SELECT 'last' AS pick, * FROM pos_transactions ORDER BY transaction_id DESC LIMIT 1)
+UNION ALL SELECT 'id' AS pick, * FROM pos_transactions WHERE transaction_id = 501
+"""

@@ -90,3 +90,33 @@ DAILY_LOAD = _GATES.format(
     products=DIM_PRODUCTS.replace("FROM landing_products",
                                   "FROM landing_products WHERE batch_date = DATE '2025-02-14'"),
     fact=_FACT.format(by_sel="", by_part="", where="AND batch_date = DATE '2025-02-14'"))
+
+CUSTOMER_HISTORY = """
+WITH listed AS (SELECT DISTINCT * FROM landing_customers WHERE customer_id IS NOT NULL),
+days AS (SELECT customer_id, batch_date, lead(batch_date) OVER (PARTITION BY customer_id ORDER BY batch_date) AS next_day,
+                lag(batch_date) OVER (PARTITION BY customer_id ORDER BY batch_date) AS last_day
+         FROM (SELECT DISTINCT customer_id, batch_date FROM listed)),
+marked AS (SELECT l.*, d.next_day, d.last_day IS DISTINCT FROM lag(batch_date) OVER variant OR
+                  lag(batch_date) OVER variant IS NULL AS begins
+           FROM listed l JOIN days d USING (customer_id, batch_date)
+           WINDOW variant AS (PARTITION BY customer_id, first_name, last_name, email, signup_date, country ORDER BY batch_date)),
+runs AS (SELECT *, sum(begins::INT) OVER (PARTITION BY customer_id, first_name, last_name, email, signup_date, country
+                                          ORDER BY batch_date) AS run FROM marked)
+SELECT customer_id, first_name, last_name, email, signup_date, country, min(batch_date) AS valid_from,
+       nullif(max(coalesce(next_day, DATE '9999-12-31')), DATE '9999-12-31') AS valid_to
+FROM runs GROUP BY customer_id, first_name, last_name, email, signup_date, country, run
+"""
+
+# The lookups are stated as correlated subqueries: the latest file up to the day, else the first.
+_KNOWN = """CASE WHEN f.{key} IS NULL THEN NULL ELSE (SELECT min(l.{value}) FROM {table} l WHERE l.{key} = f.{key} AND l.batch_date = coalesce(
+    (SELECT max(batch_date) FROM {table} b WHERE b.{key} = f.{key} AND b.batch_date <= coalesce(f.day, DATE '9999-12-31')),
+    (SELECT min(batch_date) FROM {table} a WHERE a.{key} = f.{key}))) END"""
+
+MARKET_SALES = """
+WITH f AS (SELECT *, CAST(order_timestamp_utc AS DATE) AS day FROM (""" + FACT_ORDERS + """)),
+k AS (SELECT f.*, """ + _KNOWN.format(key="customer_id", value="country", table="landing_customers") + """ AS country,
+      """ + _KNOWN.format(key="product_id", value="category", table="landing_products") + """ AS category FROM f)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, country, category, currency_mismatch_flag, count(*) AS orders,
+       sum(quantity)::BIGINT AS units, sum(total_amount)::DECIMAL(20, 2) AS revenue
+FROM k GROUP BY ALL
+"""

@@ -3,6 +3,7 @@ dated landing files."""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,10 +59,12 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     return sorted(row.path for row in listing.collect())
 
 
-def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of one headered CSV file (reads only its first line)."""
-    return tuple(spark.read.option("header", True).option("inferSchema", False)
-                 .csv(path).columns)
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Column names of each headered CSV file, from the files' first lines, read in one job."""
+    lines = (spark.read.text(list(paths)).where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("line"))
+             .groupBy("path").agg(F.min_by("value", "line").alias("header")).collect())
+    return {row.path: tuple(next(csv.reader([row.header]))) for row in lines}
 
 
 def csv_header_groups(spark: SparkSession, folder: str,
@@ -72,8 +75,8 @@ def csv_header_groups(spark: SparkSession, folder: str,
     if not paths:
         raise FileNotFoundError(f"no {glob} files in {folder}")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(csv_header(spark, path), []).append(path)
+    for path, header in sorted(csv_headers(spark, paths).items()):
+        groups.setdefault(header, []).append(path)
     return groups
 
 

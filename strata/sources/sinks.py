@@ -58,6 +58,11 @@ def declare_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
+def declare_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create an empty Parquet table with the declared columns and types, unless it exists."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns by name, cast to the declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

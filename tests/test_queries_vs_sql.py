@@ -46,6 +46,11 @@ PAIRS = {
     "pos_missing_cells": (pos.missing_cells, pos_sql.MISSING_CELLS),
     "warehouse_dim_customers": (warehouse.dim_customers, warehouse_sql.DIM_CUSTOMERS),
     "warehouse_dim_products": (warehouse.dim_products, warehouse_sql.DIM_PRODUCTS),
+    "warehouse_customer_history": (warehouse.customer_history, warehouse_sql.CUSTOMER_HISTORY),
+    "warehouse_market_sales": (warehouse.market_sales, warehouse_sql.MARKET_SALES),
+    "pos_basket_statistics": (pos.basket_statistics, pos_sql.BASKET_STATISTICS),
+    "pos_row_lookup": (pos.row_lookup, pos_sql.ROW_LOOKUP),
+    "education_cohort_progression": (education.cohort_progression, education_sql.COHORT_PROGRESSION),
     "warehouse_fact_orders": (warehouse.fact_orders, warehouse_sql.FACT_ORDERS),
     "warehouse_backfill": (warehouse.backfill, warehouse_sql.BACKFILL),
     "warehouse_daily_volume_status": (warehouse.daily_volume_status,
