@@ -63,19 +63,25 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def pieces(batch: pa.RecordBatch, column: str = "text",
+           size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a record batch into runs of rows with about ``size`` bytes of text."""
+    data, bounds = texts(batch.column(column))
+    first = 0
+    while first < batch.num_rows:
+        last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
+        last = min(max(last, first + 1), batch.num_rows)
+        yield (batch.slice(first, last - first), data[bounds[first]:bounds[last]],
+               bounds[first:last + 1] - bounds[first])
+        first = last
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
            size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches into runs of rows with about ``size`` bytes of text."""
+    """Cut the record batches of a task into runs of rows with about ``size`` bytes of text."""
     give_back_memory()
     for batch in batches:
-        data, bounds = texts(batch.column(column))
-        first = 0
-        while first < batch.num_rows:
-            last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
-            yield (batch.slice(first, last - first), data[bounds[first]:bounds[last]],
-                   bounds[first:last + 1] - bounds[first])
-            first = last
+        yield from pieces(batch, column, size)
 
 
 class RollingHash:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import LOWER, chunks, mix, shingles, texts, words
+from strata.llm.arrays import LOWER, chunks, mix, pieces, shingles, words
 from strata.llm.stages import components, flag_members, join_popular, store
 
 # Shingles that one verification task holds per side.
@@ -151,7 +151,8 @@ def verified_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> l
 def _verify(width: int, percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         names = group["first"].to_numpy()
-        sets = list(document_sets(texts(pa.array(group["text"], pa.large_string())), width))
+        rows = pa.RecordBatch.from_arrays([pa.array(group["text"], pa.large_string())], ["text"])
+        sets = [own for _, *text in pieces(rows) for own in document_sets(text, width)]
         links = verified_links(sets, group["side"].to_numpy(), percent)
         return pd.DataFrame({"a": [names[i] for i, _ in links], "b": [names[j] for _, j in links]}, dtype="int64")
     return run
