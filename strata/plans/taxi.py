@@ -126,8 +126,10 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.agg(
         F.count(F.lit(1)).cast("bigint").alias("raw"),
         F.count_if(F.coalesce(flagged, F.lit(False))).cast("bigint").alias("flagged"),
-        F.count_distinct(week).cast("bigint").alias("weeks"),
-    ).withColumn("gold_output", F.least(F.col("flagged"), F.lit(3)).cast("bigint"))
+        # Rides without a pickup time form a week of their own in the weekly statistics.
+        (F.count_distinct(week) + F.max(F.when(week.isNull(), 1).otherwise(0))).alias("weeks"),
+    ).withColumns({"weeks": F.coalesce("weeks", F.lit(0)).cast("bigint"),
+                   "gold_output": F.least(F.col("flagged"), F.lit(3)).cast("bigint")})
 
 
 def unmatched_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
