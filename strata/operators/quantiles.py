@@ -5,8 +5,8 @@ Spark's ``percentile``/``median`` aggregates hold every distinct value of a
 group in one task's memory. ``exact_quantile`` instead:
 
 1. collapses the column to a histogram of distinct ``(group, value)`` counts;
-2. assigns each value to one of a fixed set of buckets (bounds from an
-   approximate percentile; equal values share a bucket);
+2. assigns each value to a bucket (bounds from an approximate percentile, as many
+   as the histogram's size asks for; equal values share a bucket);
 3. from per-``(group, bucket)`` totals (small) finds, for each group, the one or
    two buckets that hold the ranks ``floor((n-1)q)`` and ``ceil((n-1)q)``;
 4. runs a cumulative count only over the histogram rows of those buckets.
@@ -22,20 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.operators.ranking import DEFAULT_BUCKETS, bucket_bounds, bucket_of
+from strata.operators.ranking import BUCKET_ROWS, bucket_bounds, range_of
 from strata.operators.relational import null_safe_join
 
 
 def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = (),
-                    count_out: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    count_out: str | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One row per ``by`` group that has a non-NULL ``value``, with the named
     quantiles of its non-NULL values (and their count when ``count_out`` is given),
     all from one histogram."""
     by = list(by)
     v = F.col(value)
     hist = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
-    bounds = bucket_bounds(hist, value, buckets)
-    hist = hist.withColumn("__b", bucket_of(v, bounds))
+    hist = range_of(hist, value, bucket_bounds(hist, value, bucket_rows), "__b")
 
     totals = hist.groupBy(*by, "__b").agg(F.sum("__n").alias("__bn"))
     before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,9 +75,9 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], b
 
 def exact_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
                    out: str = "quantile", count_out: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``exact_quantiles`` for a single quantile."""
-    return exact_quantiles(df, value, {out: q}, by, count_out, buckets)
+    return exact_quantiles(df, value, {out: q}, by, count_out, bucket_rows)
 
 
 def approx_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),

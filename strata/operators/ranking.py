@@ -6,8 +6,8 @@ one task. ``rank_desc`` computes the same numbers in a partitioned way:
 1. rows collapse to a histogram of distinct ``(group, score)`` values with their
    row counts (partial aggregation, so a value held by a third of the rows is
    one histogram row);
-2. fixed bucket bounds over the score are taken once from an approximate
-   percentile (a small, bounded list), so equal scores always share a bucket;
+2. bucket bounds over the score are taken once from an approximate percentile, as
+   many as the histogram's size asks for; equal scores always share a bucket;
 3. per ``(group, bucket)`` totals (at most groups x buckets rows) give the
    number of rows in all higher buckets;
 4. inside each bucket a window partitioned by ``(group, bucket)`` adds the
@@ -21,28 +21,42 @@ rank and the next rank skips, and NULL scores rank after every scored row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.operators.relational import null_safe_join
 
-DEFAULT_BUCKETS = 256
+# Distinct values that one window sorts, and the most bounds that are looked for.
+BUCKET_ROWS = 200_000
+MOST_BUCKETS = 8192
 
 
-def bucket_bounds(values: DataFrame, col: str, buckets: int,
-                  accuracy: int = 10_000) -> list:
-    """Sorted distinct approximate ``1/buckets`` quantiles of ``col`` (at most
-    ``buckets - 1`` values, so the list is bounded whatever the data size)."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
+def bucket_bounds(values: DataFrame, col: str, bucket_rows: int = BUCKET_ROWS) -> list:
+    """Sorted distinct values that cut ``col`` into ranges of about ``bucket_rows`` rows
+    each, so that a range does not grow with the data. Found in one pass: the quantiles
+    are taken finely, and only as many of them are kept as the number of rows asks for."""
+    # One text literal: thousands of single ones would take seconds to plan.
+    probs = F.split(F.lit(",".join(str(i / MOST_BUCKETS) for i in range(1, MOST_BUCKETS))), ",").cast("array<double>")
     row = values.where(F.col(col).isNotNull()).agg(
-        F.percentile_approx(F.col(col), probs, accuracy).alias("b")).first()
-    found = row["b"] if row is not None else None
-    return sorted(set(v for v in (found or []) if v is not None))
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(col), probs, 4 * MOST_BUCKETS).alias("b")).first()
+    buckets = min(-(-row["n"] // bucket_rows), MOST_BUCKETS)
+    return sorted({row["b"][i * MOST_BUCKETS // buckets - 1] for i in range(1, buckets)})
+
+
+def range_of(df: DataFrame, col: str, bounds: Sequence, out: str) -> DataFrame:
+    """Add ``out``, the number of ``bounds`` that are at most ``col``, by binary search.
+    ``col`` must not be NULL."""
+    if not bounds:
+        return df.withColumn(out, F.lit(0))
+    edges = sorted({float(b) for b in bounds})
+    split = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="__edge", outputCol=out, handleInvalid="keep")
+    return split.transform(df.withColumn("__edge", F.col(col).cast("double"))).drop("__edge") \
+        .withColumn(out, F.col(out).cast("int"))
 
 
 def bucket_of(c: Column, bounds: Sequence) -> Column:
@@ -57,14 +71,13 @@ def bucket_of(c: Column, bounds: Sequence) -> Column:
 
 
 def rank_desc(df: DataFrame, score: str, by: Sequence[str] = (), out: str = "rank",
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``out`` = 1 + rows of the same ``by`` group with a strictly higher
     ``score`` (NULL ``by`` values form their own group; NULL scores rank last)."""
     by = list(by)
     scored = F.col(score).isNotNull()
     counts = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("__n"))
-    bounds = bucket_bounds(counts, score, buckets)
-    hist = counts.where(scored).withColumn("__b", bucket_of(F.col(score), bounds))
+    hist = range_of(counts.where(scored), score, bucket_bounds(counts, score, bucket_rows), "__b")
 
     totals = hist.groupBy(*by, "__b").agg(F.sum("__n").alias("__bn"))
     above = Window.partitionBy(*by).orderBy(F.col("__b").desc()) \

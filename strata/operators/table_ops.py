@@ -17,6 +17,7 @@ projections and filters, so they run as one scan-and-write stage.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -27,6 +28,9 @@ from pyspark.sql.types import StructType
 from strata.functions.scalar import plain_number, timestamp_text
 from strata.operators.ranking import bucket_of
 
+# Size of a data file unless the caller gives a number of files.
+FILE_BYTES = 256 << 20
+
 HISTORY_SCHEMA = ("version bigint, operation string, rows_affected bigint, row_count bigint, "
                   "committed_at timestamp, schema_json string, paths array<string>")
 
@@ -177,19 +181,27 @@ def deleted_rows(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(cond).select(F.lit("delete").alias("change_type"), "*")
 
 
-def compact_files(spark: SparkSession, src: str, dst: str, target_files: int) -> str:
-    """Rewrite the Parquet table at ``src`` into at most ``target_files`` files at
-    ``dst`` without a shuffle (``coalesce`` merges input splits). The source is
-    untouched; readers switch to ``dst`` once this returns."""
-    spark.read.parquet(src).coalesce(target_files).write.mode("errorifexists").parquet(dst)
+def files_for(df: DataFrame, file_bytes: int = FILE_BYTES) -> int:
+    """How many files of about ``file_bytes`` the Parquet files behind ``df`` would fill."""
+    sizes = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")) \
+        .groupBy("f").agg(F.first("s").alias("s"))
+    return max(1, math.ceil((sizes.agg(F.sum("s")).first()[0] or 0) / file_bytes))
+
+
+def compact_files(spark: SparkSession, src: str, dst: str, target_files: int | None = None) -> str:
+    """Rewrite the Parquet table at ``src`` into at most ``target_files`` files (by
+    default, as many as its bytes fill) at ``dst`` without a shuffle (``coalesce``
+    merges input splits). The source is untouched; readers switch to ``dst`` once this returns."""
+    table = spark.read.parquet(src)
+    table.coalesce(target_files or files_for(table)).write.mode("errorifexists").parquet(dst)
     return dst
 
 
-def cluster_by(spark: SparkSession, df: DataFrame, column: str, files: int, dst: str) -> str:
-    """Rewrite ``df`` into at most ``files`` files with disjoint, sorted ranges of
-    ``column`` (range partitioning keeps every value in one partition), so
+def cluster_by(spark: SparkSession, df: DataFrame, column: str, files: int | None, dst: str) -> str:
+    """Rewrite ``df`` into at most ``files`` files (None: as many as its bytes fill)
+    with disjoint, sorted ranges of ``column`` (range partitioning keeps every value in one partition), so
     min/max statistics let readers filtering on ``column`` skip files."""
-    (df.repartitionByRange(files, F.col(column)).sortWithinPartitions(column)
+    (df.repartitionByRange(files or files_for(df), F.col(column)).sortWithinPartitions(column)
      .write.mode("errorifexists").parquet(dst))
     return dst
 
@@ -212,14 +224,14 @@ def interleave_bits(numbers: Sequence[Column], bits: int) -> Column:
     return total
 
 
-def cluster_by_columns(df: DataFrame, columns: Sequence[str], files: int, dst: str, bits: int = 4) -> str:
-    """Rewrite ``df`` into at most ``files`` files clustered on several columns at once,
-    so that a filter on any of them can skip files by their smallest and largest values.
+def cluster_by_columns(df: DataFrame, columns: Sequence[str], files: int | None, dst: str, bits: int = 4) -> str:
+    """Rewrite ``df`` into at most ``files`` files (None: as many as its bytes fill)
+    clustered on several columns at once, so that a filter on any of them can skip files by their smallest and largest values.
 
     Each column is cut into ``2 ** bits`` ranges of equally many rows; files follow the
     interleaved range numbers. NULLs lie in the first range."""
     numbers = [F.greatest(bucket_of(F.col(c), range_bounds(df, c, 1 << bits)), F.lit(0)) for c in columns]
-    (df.withColumn("__z", interleave_bits(numbers, bits)).repartitionByRange(files, "__z")
+    (df.withColumn("__z", interleave_bits(numbers, bits)).repartitionByRange(files or files_for(df), "__z")
      .sortWithinPartitions("__z", *columns).drop("__z").write.mode("errorifexists").parquet(dst))
     return dst
 

@@ -464,6 +464,43 @@ def grade_medians_approx_frame(raw: DataFrame, accuracy: int = 10_000) -> DataFr
             .select("grade", "n_enrolled", "median_enrolled", "n_growth", "median_growth"))
 
 
+# --------------------------------------------------------------------------- forecast
+
+def pass_rate_forecast_frame(e: DataFrame, year: int = 2024) -> DataFrame:
+    """Forecast the pass rate of each school in ``year`` from earlier years only.
+
+    A school's forecast lies between the mean of all earlier school-years and its own
+    earlier mean, nearer to its own the more years it has and the more schools differ
+    from each other compared with how one school varies from year to year. Both
+    variances are learned from the earlier years. Schools without an earlier rate get
+    the overall mean (50 if no rate is known at all). One row per school that has a rate
+    in ``year`` and rows before it; forecasts are rounded so that repeated runs agree."""
+    rates = (e.where(F.col("school_id").isNotNull() & (F.col("academic_year") <= year))
+             .groupBy("school_id", "academic_year").agg(F.avg("pass_percentage").alias("rate")))
+    past = F.col("academic_year") < year
+    schools = rates.groupBy("school_id").agg(
+        F.max(F.when(~past, F.col("rate"))).alias("actual_pass_rate"),
+        F.count_if(past).alias("past_rows"),
+        F.count(F.when(past, F.col("rate"))).alias("n"),
+        F.avg(F.when(past, F.col("rate"))).alias("own"),
+        F.var_samp(F.when(past, F.col("rate"))).alias("spread"))
+    known = F.col("n") > 0
+    learned = schools.agg(
+        (F.sum(F.col("own") * F.col("n")) / F.nullif(F.sum("n"), F.lit(0))).alias("overall"),
+        (F.sum(F.col("spread") * (F.col("n") - 1)) / F.sum(F.when(F.col("spread").isNotNull(), F.col("n") - 1))).alias("within"),
+        F.var_samp("own").alias("of_means"),
+        F.avg(F.when(known, 1 / F.col("n"))).alias("share")).select(
+        F.coalesce("overall", F.lit(50.0)).alias("overall"), F.coalesce("within", F.lit(0.0)).alias("within"),
+        F.greatest(F.coalesce(F.col("of_means") - F.coalesce("within", F.lit(0.0)) * F.col("share"), F.lit(0.0)), F.lit(0.0))
+        .alias("between"))
+    model = learned.select(F.struct("*").alias("m")).scalar()
+    trust = F.when(known & (F.col("m.between") > 0),
+                   F.col("m.between") / (F.col("m.between") + F.col("m.within") / F.col("n"))).otherwise(0.0)
+    forecast = F.col("m.overall") + trust * (F.coalesce("own", "m.overall") - F.col("m.overall"))
+    return (schools.where(F.col("actual_pass_rate").isNotNull() & (F.col("past_rows") > 0)).withColumn("m", model)
+            .select("school_id", clip(F.round(forecast, 6), 0.0, 100.0).alias("predicted_pass_rate"), "actual_pass_rate"))
+
+
 # --------------------------------------------------------------------------- query wrappers
 
 def _on_e(build: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -474,6 +511,7 @@ def _on_e(build: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, st
 
 
 cohort_progression = _on_e(cohort_progression_frame)
+pass_rate_forecast = _on_e(pass_rate_forecast_frame)
 yearly_enrollment = writes_table("gold.yearly_enrollment", "academic_year")(_on_e(yearly_enrollment_frame))
 gender_enrollment = writes_table("gold.gender_enrollment")(_on_e(gender_enrollment_frame))
 grade_enrollment = writes_table("gold.grade_enrollment", "grade")(_on_e(grade_enrollment_frame))

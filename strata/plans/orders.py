@@ -267,8 +267,9 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table_stats")
 
 
-def compact_table(spark: SparkSession, src: str, target_files: int = 4) -> DataFrame:
-    """Compact the table at ``src`` into a new folder; return its rows."""
+def compact_table(spark: SparkSession, src: str, target_files: int | None = None) -> DataFrame:
+    """Compact the table at ``src`` into a new folder, by default into files of an even
+    size; return its rows."""
     dst = f"{new_run_dir(spark, 'orders')}/compacted"
     table_ops.compact_files(spark, src, dst, target_files)
     return spark.read.parquet(dst)

@@ -13,7 +13,7 @@ from strata.functions.scalar import format_date, iso_date_from_text
 from strata.operators.quality import duplicate_row_count, null_mask
 from strata.operators.quantiles import exact_quantiles
 from strata.operators.relational import drop_last_rows, null_safe_join, top_k
-from strata.session import new_run_dir
+from strata.session import materialize, new_run_dir
 from strata.sources.files import read_table
 from strata.sources.sinks import json_report, keyed_map
 
@@ -171,21 +171,19 @@ def summary_report_frame(tx: DataFrame, above: float = 50.0) -> DataFrame:
 
 def sales_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the summaries, write the document, and return it as one row."""
-    tx = _tx(spark, data_dir)
-    root = new_run_dir(spark, "pos")
-    write_summary_report(tx, root)
-    return summary_report_frame(tx)
+    return write_summary_report(_tx(spark, data_dir), new_run_dir(spark, "pos"))
 
 
-def write_summary_report(tx: DataFrame, path: str, above: float = 50.0) -> str:
-    """Write the keyed sections as one JSON document (``{path}/summary``) and the
-    high-value transactions as JSON Lines in transaction-id order
-    (``{path}/high_value_transactions``), dates as ISO text."""
-    keyed = summary_report_frame(tx, above).drop("high_value_transactions")
-    json_report(keyed, f"{path}/summary")
+def write_summary_report(tx: DataFrame, path: str, above: float = 50.0) -> DataFrame:
+    """Write all seven sections as one JSON document (``{path}/summary``), dates as ISO
+    text, and return it as one row. The high-value transactions, the only section that
+    grows with the rows, are also written as JSON Lines for readers that want them one
+    by one (``{path}/high_value_transactions``)."""
+    report = materialize(summary_report_frame(tx, above))
+    json_report(report, f"{path}/summary")
     (high_value_frame(tx, above).orderBy("transaction_id")
      .write.mode("overwrite").json(f"{path}/high_value_transactions"))
-    return path
+    return report
 
 
 def basket_statistics_frame(tx: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ Inputs: ``txn_bronze`` (sales rows as landed, with load stamps),
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,10 +123,12 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_sales_frame(read_table(spark, data_dir, "txn_bronze"))
 
 
-@writes_table("silver.sales")
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver sales: valid, deduplicated, derived rows of all bronze sales."""
-    return _silver(spark, data_dir)
+    """Silver sales: valid, deduplicated, derived rows of all bronze sales. The
+    rejected rows go to the quarantine table and both row counts to the run log."""
+    root = new_run_dir(spark, "retail")
+    require_success(load_sales(spark, read_table(spark, data_dir, "txn_bronze"), root))
+    return current_table(spark, root)
 
 
 @writes_table("silver.sales_quarantine")
@@ -134,14 +137,16 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_frame(read_table(spark, data_dir, "txn_bronze"))
 
 
-@writes_table("silver.stores")
 def silver_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_stores_frame(read_table(spark, data_dir, "store_master"))
+    """The silver store dimension; its row count goes to the run log."""
+    frame = silver_stores_frame(read_table(spark, data_dir, "store_master"))
+    return load_dimension(spark, "silver.stores", frame, new_run_dir(spark, "retail"))
 
 
-@writes_table("silver.products")
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_products_frame(read_table(spark, data_dir, "product_master"))
+    """The silver product dimension; its row count goes to the run log."""
+    frame = silver_products_frame(read_table(spark, data_dir, "product_master"))
+    return load_dimension(spark, "silver.products", frame, new_run_dir(spark, "retail"))
 
 
 # --------------------------------------------------------------------------- gold
@@ -270,26 +275,23 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
-def watermark_advance(spark: SparkSession, data_dir: str,
-                      mark: str | None = "2024-12-01 00:00:00") -> DataFrame:
-    """Rows stamped strictly after ``mark`` and the mark that follows them.
-    The mark is a literal, so the filter is pushed into the Parquet scan."""
-    mark = mark or INITIAL_MARK
-    bronze = read_table(spark, data_dir, "txn_bronze")
-    m = F.lit(mark).cast("timestamp_ntz")
-    batch = bronze.where(F.col("ingestion_timestamp") > m)
-    return batch.agg(
-        F.lit("silver.sales").alias("table_name"),
-        F.greatest(m, F.coalesce(F.max("ingestion_timestamp"), m)).alias("last_processed_ts"),
-        F.count(F.lit(1)).cast("bigint").alias("new_rows"))
+# --------------------------------------------------------------------------- stored layers
 
+def _append_log(spark: SparkSession, path: str, run_id: str | None, at: datetime,
+                entries: list[tuple[str, str, int, str | None]]) -> DataFrame:
+    """Append one row per written table to the run log at ``path`` and return these rows."""
+    run_id = run_id or uuid.uuid4().hex
+    log = spark.createDataFrame([(run_id, name, status, at, count, err) for name, status, count, err in entries],
+                                LOG_SCHEMA)
+    append_table(log, path)
+    return log
 
-# --------------------------------------------------------------------------- stored layers
 
-def _log_frame(spark: SparkSession, run_id: str, at: datetime,
-               entries: list[tuple[str, str, int, str | None]]) -> DataFrame:
-    rows = [(run_id, name, status, at, count, err) for name, status, count, err in entries]
-    return spark.createDataFrame(rows, LOG_SCHEMA)
+def require_success(log: DataFrame) -> None:
+    """Raise the first error of a run log, if it has any."""
+    failed = log.where("status = 'FAILED'").first()
+    if failed is not None:
+        raise RuntimeError(f"{failed.table_name}: {failed.error_message}")
 
 
 def _write_logged(spark: SparkSession, frames: dict[str, object], root: str,
@@ -347,30 +349,45 @@ def _write_full(spark: SparkSession, bronze: DataFrame, root: str, version: int)
                          root, version)
 
 
-def build_silver(spark: SparkSession, bronze: DataFrame, stores: DataFrame,
-                 products: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
-    """Write silver sales, quarantine, stores and products, and return the run
-    log (also appended). The sales cursor moves to the greatest bronze stamp once
-    both sales and quarantine are written, and stays where it was if one failed."""
-    run_id = run_id or uuid.uuid4().hex
-    at = datetime.now()
+def _load_all_sales(spark: SparkSession, bronze: DataFrame, root: str) -> list:
+    """Write sales and quarantine; the cursor moves to the greatest bronze stamp once
+    both are written, and stays where it was if one failed."""
     version = sales_state(spark, root)[1] + 1
     entries = _write_full(spark, bronze, root, version)
     if all(status == "SUCCESS" for _, status, _, _ in entries):
         top = bronze.agg(F.max("ingestion_timestamp")).first()[0]
         _store_state(spark, root, INITIAL_MARK if top is None else str(top), version)
-    entries += _write_logged(spark, {
+    return entries
+
+
+def load_sales(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
+    """Write silver sales and their quarantine under ``root``; return the log rows, also appended."""
+    at = datetime.now()
+    return _append_log(spark, f"{root}/control/silver_logs", None, at, _load_all_sales(spark, bronze, root))
+
+
+def load_dimension(spark: SparkSession, name: str, frame: DataFrame, root: str) -> DataFrame:
+    """Replace the table ``name`` under ``root``, log its row count and return its rows."""
+    at = datetime.now()
+    entries = _write_logged(spark, {name: frame}, root)
+    require_success(_append_log(spark, f"{root}/control/silver_logs", None, at, entries))
+    return spark.read.schema(frame.schema).parquet(f"{root}/{name}")
+
+
+def build_silver(spark: SparkSession, bronze: DataFrame, stores: DataFrame,
+                 products: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
+    """Write silver sales, quarantine, stores and products, and return the run
+    log (also appended)."""
+    at = datetime.now()
+    entries = _load_all_sales(spark, bronze, root) + _write_logged(spark, {
         "silver.stores": lambda: silver_stores_frame(stores),
         "silver.products": lambda: silver_products_frame(products),
     }, root)
-    log = _log_frame(spark, run_id, at, entries)
-    append_table(log, f"{root}/control/silver_logs")
-    return log
+    return _append_log(spark, f"{root}/control/silver_logs", run_id, at, entries)
 
 
 def build_gold(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Rebuild the four marts from the stored silver tables; return the run log."""
-    run_id = run_id or uuid.uuid4().hex
     at = datetime.now()
 
     def sales():
@@ -384,9 +401,7 @@ def build_gold(spark: SparkSession, root: str, run_id: str | None = None) -> Dat
             sales(), spark.read.parquet(f"{root}/silver.stores")),
         "gold.monthly_revenue": lambda: monthly_revenue_frame(sales()),
     }, root)
-    log = _log_frame(spark, run_id, at, entries)
-    append_table(log, f"{root}/control/gold_logs")
-    return log
+    return _append_log(spark, f"{root}/control/gold_logs", run_id, at, entries)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,26 +525,64 @@ def incremental_upsert(spark: SparkSession, data_dir: str,
     return current_table(spark, root)
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str,
-                      until: tuple[str | None, ...] = ("2024-07-01 00:00:00", "2024-10-01 00:00:00", None)) -> DataFrame:
-    """Run the retail layers once per point in time in ``until``: the first run
-    loads everything so far, each later one merges what has landed since, and all
-    rebuild the four marts. Returns rows and revenue of each table after each run."""
-    root = new_run_dir(spark, "retail_refresh")
-    bronze = read_table(spark, data_dir, "txn_bronze")
-    overwrite_table(silver_stores_frame(read_table(spark, data_dir, "store_master")), f"{root}/silver.stores")
-    overwrite_table(silver_products_frame(read_table(spark, data_dir, "product_master")), f"{root}/silver.products")
+def watermark_advance(spark: SparkSession, data_dir: str,
+                      mark: str | None = "2024-12-01 00:00:00") -> DataFrame:
+    """Take the bronze rows stamped strictly after the stored ``mark`` into silver,
+    store the mark that follows them, and return it with the number of rows taken.
+    The mark is a literal, so the filter is pushed into the Parquet scan."""
+    root = new_run_dir(spark, "retail_watermark")
+    if mark is not None:
+        _store_state(spark, root, mark, -1)
+    done = upsert_increment(spark, read_table(spark, data_dir, "txn_bronze"), root)
+    return spark.createDataFrame([("silver.sales", done["mark"], done["new_rows"])],
+                                 "table_name string, last_processed_ts string, new_rows bigint") \
+        .withColumn("last_processed_ts", F.col("last_processed_ts").cast("timestamp_ntz"))
+
+
+def _finished_runs(spark: SparkSession, root: str) -> set[int]:
+    """Numbers of the refresh runs whose report is written."""
+    try:
+        return {row.run for row in spark.read.parquet(f"{root}/control/refresh_logs").select("run").distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
+def refresh_layers(spark: SparkSession, bronze: DataFrame, stores: DataFrame, products: DataFrame, root: str,
+                   until: Sequence[str | None]) -> DataFrame:
+    """Run the retail layers under ``root`` once per point in time in ``until``: the
+    first run loads everything so far, each later one merges what has landed since,
+    and all rebuild the four marts. Returns rows and revenue of each table after each run.
+
+    The report of a run is its last step. Called again with the same ``root`` after a
+    stop, finished runs are skipped and the one that stopped is repeated: sales that
+    it had already merged lie before the stored mark, so nothing is merged twice."""
+    finished = _finished_runs(spark, root)
     for run, stamp in enumerate(until, 1):
+        if run in finished:
+            continue
+        load_dimension(spark, "silver.stores", silver_stores_frame(stores), root)
+        load_dimension(spark, "silver.products", silver_products_frame(products), root)
         if run == 1 and stamp is not None:
             start_incremental(spark, bronze, root, stamp)
         else:
             upsert_increment(spark, bronze, root, until=stamp, by_load=False)
-        build_gold(spark, root)
+        require_success(build_gold(spark, root))
         tables = {name: current_table(spark, root, name) for name in SALES_TABLES}
         tables |= {name: spark.read.parquet(f"{root}/{name}") for name in GOLD_MARTS}
-        for name, table in tables.items():
-            revenue = "total_amount_usd" if name in SALES_TABLES else "total_revenue_usd"
-            append_table(table.agg(F.lit(run).alias("run"), F.lit(name).alias("table_name"),
-                                   F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                                   F.sum(revenue).alias("revenue_usd")), f"{root}/control/refresh_logs")
-    return spark.read.parquet(f"{root}/control/refresh_logs")
+        totals = [table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                            F.sum("total_amount_usd" if name in SALES_TABLES else "total_revenue_usd").alias("revenue_usd"))
+                  for name, table in tables.items()]
+        # One file, so that the report appears whole or not at all.
+        overwrite_table(reduce(DataFrame.unionByName, totals).coalesce(1), f"{root}/control/refresh_logs/run={run}")
+    return spark.read.parquet(f"{root}/control/refresh_logs").select("run", "table_name", "row_count", "revenue_usd")
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str,
+                      until: tuple[str | None, ...] = ("2024-07-01 00:00:00", "2024-10-01 00:00:00", None),
+                      root: str | None = None) -> DataFrame:
+    """Recurring runs on one shared silver table. Give the ``root`` of an earlier
+    call to resume it; without one, the runs start in a fresh folder."""
+    return refresh_layers(spark, read_table(spark, data_dir, "txn_bronze"), read_table(spark, data_dir, "store_master"),
+                          read_table(spark, data_dir, "product_master"), root or new_run_dir(spark, "retail_refresh"), until)

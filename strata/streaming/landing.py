@@ -51,16 +51,19 @@ def daily_facts_to_table(spark: SparkSession, landing_dir: str, schema: StructTy
     """Build each landed day's order fact (from that day's rows alone) and write
     it under its ``batch_date``.
 
-    A micro-batch tells which days have new files. Each of these days is rebuilt
-    from all of its files in the landing folder, so a day may arrive in any number
-    of files, and replaying a batch after a failure writes the same rows again.
-    Landed files therefore have to stay in the folder.
+    Every micro-batch keeps its rows by day beside the checkpoint. The days that it
+    brings are then rebuilt from all rows kept for them, so a day may arrive in any
+    number of files, while the other days are not read. Replaying a batch after a
+    failure replaces what it had kept and writes the same facts again.
     """
+    kept = f"{checkpoint_dir}/landed"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        days = [row[0] for row in batch.select("batch_date").distinct().collect()]
-        landed = (spark.read.schema(schema).option("recursiveFileLookup", True)
-                  .option("pathGlobFilter", "*.parquet").parquet(landing_dir)
-                  .where(F.col("batch_date").isin(days)))
+        own = f"{kept}/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("batch_date").parquet(own)
+        days = [row[0] for row in spark.read.schema(schema).parquet(own).select("batch_date").distinct().collect()]
+        landed = (spark.read.schema(schema).parquet(kept).where(F.col("batch_date").isin(days))
+                  .select(*schema.fieldNames()))
         facts = fact_orders_frame(landed, by=("batch_date",))
         (facts.hint("rebalance", "batch_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")

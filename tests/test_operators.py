@@ -58,7 +58,7 @@ def test_rank_desc_matches_brute_force(spark, partitions):
     rows = [(rng.choice(["a", "b", None]), rng.choice([None, 9.0, 9.0, 7.0] + [rng.random()]))
             for _ in range(300)]
     df = spark.createDataFrame(rows, "g string, s double").repartition(partitions)
-    got = rank_desc(df, "s", by=["g"], out="r", buckets=8).select("g", "s", "r").toPandas()
+    got = rank_desc(df, "s", by=["g"], out="r", bucket_rows=3).select("g", "s", "r").toPandas()
     for _, row in got.iterrows():
         same = [s for g, s in rows if g == (row.g if isinstance(row.g, str) else None)]
         scored = [s for s in same if s is not None]
@@ -80,7 +80,7 @@ def test_exact_quantile_matches_pandas(spark, q):
     rows = [(rng.randint(1, 3), rng.choice([None, rng.randint(0, 20) / 2])) for _ in range(500)]
     rows += [(4, 1.0), (4, 2.0), (4, 4.0), (4, 10.0), (5, None)]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: r.quantile for r in exact_quantile(df, "v", q, by=["g"], buckets=4).collect()}
+    got = {r.g: r.quantile for r in exact_quantile(df, "v", q, by=["g"], bucket_rows=2).collect()}
     frame = pd.DataFrame(rows, columns=["g", "v"])
     want = frame.dropna().groupby("g")["v"].quantile(q).to_dict()
     assert set(got) == set(want)
@@ -128,6 +128,6 @@ def test_ranks_when_a_third_of_the_scores_is_missing(spark):
     scores = [r.s for r in df.collect()]
     known = [s for s in scores if s is not None]
     want = sorted(1 + (len(known) if s is None else sum(k > s for k in known)) for s in scores)
-    assert sorted(r.r for r in rank_desc(df, "s", out="r", buckets=8).collect()) == want
+    assert sorted(r.r for r in rank_desc(df, "s", out="r", bucket_rows=3).collect()) == want
     empty = df.where("s is null")
     assert {r.r for r in rank_desc(empty, "s", out="r").collect()} == {1}
