@@ -144,9 +144,8 @@ def summary_report_frame(tx: DataFrame, above: float = 50.0) -> DataFrame:
     """The seven-section summary as one row.
 
     Keyed sections are maps whose size is bounded by the number of stores,
-    products or days. The high-value list grows with the data; the distributed
-    writer (``write_summary_report``) writes it as JSON Lines beside the
-    document instead of inside it.
+    products or days. The high-value list grows with the data, so ``above`` has to
+    keep it small enough for one row.
     """
     by_store = sales_by_store_frame(tx).agg(keyed_map("store_id", "total_sales").alias("m"))
     sections = {
