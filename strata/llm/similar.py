@@ -6,11 +6,17 @@ which every shingle flips one bit, so differing bits never outnumber differing
 shingles; the digest of a part's odd bits is the join key. ``t`` follows from the
 set sizes, so documents are joined within bands of similar size. Documents that
 share a key are then verified exactly.
+
+A part of one or two shingles agrees by chance whenever two texts share a common
+phrase, and the more documents there are, the more of them such parts tie together.
+Large sets agree in many parts, so theirs are fewer and fuller, and small ones give no key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -33,6 +39,10 @@ POPULAR = 4096
 # With fewer parts than this, shingles are dealt again when a part stays empty.
 FEW_PARTS = 16
 
+# Shingles that a part of a large set needs for a key, and the chance of no common key that two similar sets may have.
+FULL_PART = 3
+MISS = 1e-12
+
 
 def band_starts(percent: int) -> np.ndarray:
     """Smallest set size of each band; similar sets lie in one band or in neighbours."""
@@ -49,8 +59,27 @@ def part_count(band: int, starts: np.ndarray, percent: int) -> int:
     return (100 - percent) * (small + large) // (100 + percent) + 1
 
 
-def part_keys(hashes: np.ndarray, band: int, parts: int) -> np.ndarray:
-    """Digests of the sketch parts of one shingle set.
+@cache
+def dealing(band: int, percent: int) -> tuple[int, int]:
+    """Parts for sets of ``band`` and larger ones similar to them, and the fewest shingles that give a part a key.
+
+    One part more than the differing shingles always leaves one that agrees. Fewer parts
+    do where the chance that none of those with enough shingles agrees is below ``MISS``.
+    """
+    starts = band_starts(percent)
+    most = part_count(band, starts, percent)
+    shared, parts = -(-int(starts[band]) * percent // 100), np.arange(FEW_PARTS, most + 1)
+    equal = (1 - 1 / parts) ** (most - 1)
+    for least in range(FULL_PART, 0, -1):
+        fewer = sum(comb(shared, k) * (1 - 1 / parts) ** (shared - k) / parts ** float(k) for k in range(least))
+        enough = np.flatnonzero(parts * np.log1p(-equal * (1 - fewer)) <= np.log(MISS))
+        if len(enough):
+            return int(parts[enough[0]]), least
+    return most, 1
+
+
+def part_keys(hashes: np.ndarray, band: int, parts: int, least: int = 1) -> np.ndarray:
+    """Digests of the sketch parts of one shingle set that hold at least ``least`` shingles.
 
     A part that no shingle falls into says nothing. With few parts that could be
     the only agreement, so the shingles are dealt again with another seed, which
@@ -64,7 +93,8 @@ def part_keys(hashes: np.ndarray, band: int, parts: int) -> np.ndarray:
         order = np.argsort(part)
         filled, first = np.unique(part[order], return_index=True)
         odd = np.bitwise_xor.reduceat(marks[order], first)
-        keys.append(mix(odd + mix(filled + np.uint64(band << 40 | attempt << 32))))
+        full = np.diff(first, append=len(part)) >= least
+        keys.append(mix(odd + mix(filled + np.uint64(band << 40 | attempt << 32)))[full])
         if len(filled) == parts or parts >= FEW_PARTS:
             break
     return np.concatenate(keys)
@@ -103,7 +133,7 @@ def _sketch(width: int, percent: int):
                     continue
                 seen.add(nodes[-1])
                 band = int(np.searchsorted(starts, len(hashes), side="right")) - 1
-                keys.append(np.concatenate([part_keys(hashes, level, part_count(level, starts, percent))
+                keys.append(np.concatenate([part_keys(hashes, level, *dealing(level, percent))
                                             for level in (band - 1, band) if level >= 0]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
