@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.stages import store
+
 # Name, pattern, the group whose length counts, and its least length.
 PATTERNS = (
     ("assign", re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 8),
@@ -35,8 +37,9 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+
 BEFORE, TOKEN, AFTER = 20, 40, 12
 WIDTH = BEFORE + TOKEN + AFTER
 
-# Examples per class that the network is fitted on, about.
-TRAINING_EXAMPLES = 3_000
+# Examples that one task learns from, about; rounds after which the tasks' networks are averaged, and passes in each.
+TASK_EXAMPLES = 1 << 15
+ROUNDS, EPOCHS = 4, 3
 
 # Share of known findings that the threshold must let through.
 RECALL = 0.98
@@ -83,6 +86,7 @@ class CharacterNetwork:
         self.offset = np.zeros(1, np.float32)
         self.threshold = np.inf
         self.precision = np.nan
+        self.examples = 0  # tokens that it learned from or that calibrated it
 
     def _pool(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         padded = np.pad(codes, ((0, 0), (0, self.reach - 1)))
@@ -96,12 +100,22 @@ class CharacterNetwork:
         return np.concatenate([self._pool(part)[0] @ self.weights + self.offset
                                for part in np.array_split(codes, len(codes) // 512 + 1)])
 
-    def fit(self, codes: np.ndarray, truth: np.ndarray, epochs: int = 12, rate: float = 0.01) -> None:
-        """Minimise log loss with Adam; both classes weigh the same."""
+    def values(self) -> list[np.ndarray]:
+        return [self.kernel, self.bias, self.weights, self.offset]
+
+    def pack(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.values()])
+
+    def unpack(self, flat: np.ndarray) -> None:
+        for value, part in zip(self.values(), np.split(flat, np.cumsum([v.size for v in self.values()])[:-1])):
+            value[:] = part.reshape(value.shape)
+
+    def fit(self, codes: np.ndarray, truth: np.ndarray, share: float, epochs: int, rate: float = 0.01) -> None:
+        """Minimise log loss with Adam; both classes weigh the same if ``share`` of all examples are credentials."""
         draw, step = np.random.default_rng(5), 0
-        values = [self.kernel, self.bias, self.weights, self.offset]
+        values = self.values()
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-        balance = np.where(truth, 0.5 / max(truth.mean(), 1e-6), 0.5 / max(1 - truth.mean(), 1e-6))
+        balance = np.where(truth, 0.5 / share, 0.5 / (1 - share))
         for _ in range(epochs):
             for rows in np.array_split(draw.permutation(len(codes)), len(codes) // 128 + 1):
                 batch = codes[rows]
@@ -122,17 +136,21 @@ class CharacterNetwork:
                     square += 0.001 * (gradient * gradient - square)
                     value -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
 
-    def calibrate(self, codes: np.ndarray, truth: np.ndarray, recall: float) -> None:
+    def calibrate(self, codes: np.ndarray, truth: np.ndarray, recall: float, counts: np.ndarray | None = None) -> None:
         """Put the threshold where the wanted share of known findings still passes.
 
         If other tokens stay clear of that score, the border lies midway between the
         two. ``precision`` is then the share of credentials among the tokens that pass,
-        with both classes weighing the same.
+        with both classes weighing the same. Each row stands for ``counts`` tokens, or for one.
         """
-        found, other = np.sort(self.scores(codes[truth])), np.sort(self.scores(codes[~truth]))
-        least, clear = float(found[int((1 - recall) * len(found))]), float(other[int(0.999 * (len(other) - 1))])
+        counts = np.ones(len(codes), np.int64) if counts is None else counts
+        scores = self.scores(codes)
+        order = np.argsort(scores, kind="stable")
+        found, other = ((scores[rows], np.cumsum(counts[rows])) for rows in (order[truth[order]], order[~truth[order]]))
+        at = lambda side, place: float(side[0][np.searchsorted(side[1], place, side="right")])
+        least, clear = at(found, int((1 - recall) * found[1][-1])), at(other, int(0.999 * (other[1][-1] - 1)))
         self.threshold = (least + clear) / 2 if clear < least else least
-        right, wrong = np.mean(found >= self.threshold), np.mean(other >= self.threshold)
+        right, wrong = (counts[(scores >= self.threshold) & own].sum() / counts[own].sum() for own in (truth, ~truth))
         self.precision = float(right / (right + wrong))
 
 
@@ -164,29 +182,79 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([e.secret for e in found], pa.bool_())], ["codes", "secret"])
 
 
-def train_network(docs: DataFrame, examples: int = TRAINING_EXAMPLES) -> CharacterNetwork | None:
-    """Fit and calibrate a network on about ``examples`` distinct tokens per class, chosen by hash.
+def _task_examples(batches: Iterable[pa.RecordBatch], held_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The task's examples that are held out, or the others: codes, and which are credentials.
 
-    Without at least 20 examples of each class there is nothing to learn from, and the result is None.
+    Half of the tokens get the surroundings of other tokens, so that these alone decide nothing.
     """
-    found = docs.select("text").mapInArrow(_examples, "codes binary, secret boolean")
-    rows = [found.where(F.col("secret") == secret).distinct().orderBy(F.xxhash64("codes"), "codes").limit(examples).collect()
-            for secret in (True, False)]
-    if min(map(len, rows)) < 20:
-        return None
-    codes = np.array([np.frombuffer(row["codes"], np.uint8) for own in rows for row in own])
-    truth = np.repeat([True, False], [len(own) for own in rows])
+    table = pa.Table.from_batches(batches, pa.schema([("codes", pa.binary()), ("secret", pa.bool_()), ("held_out", pa.bool_())]))
+    codes = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint8).reshape(-1, WIDTH).copy()
+    truth, wanted = (np.array(table[name].to_pylist(), bool) for name in ("secret", "held_out"))
     draw = np.random.default_rng(3)
-    # Half of the tokens get the surroundings of other tokens, so that these alone decide nothing.
     hidden = np.flatnonzero(draw.random(len(codes)) < 0.5)
-    donors = codes[draw.choice(np.flatnonzero(~truth), len(hidden))]
-    codes[hidden, :BEFORE], codes[hidden, BEFORE + TOKEN:] = donors[:, :BEFORE], donors[:, BEFORE + TOKEN:]
-    held_out = draw.random(len(codes)) < 0.3
-    if not (held_out & truth).any() or not (held_out & ~truth).any():
+    if not truth.all():
+        donors = codes[draw.choice(np.flatnonzero(~truth), len(hidden))]
+        codes[hidden, :BEFORE], codes[hidden, BEFORE + TOKEN:] = donors[:, :BEFORE], donors[:, BEFORE + TOKEN:]
+    return codes[wanted == held_out], truth[wanted == held_out]
+
+
+def _learn(shared, share: float):
+    """Train a copy of the network on the task's examples and return its weights."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, truth = _task_examples(batches, False)
+        if len(codes):
+            network = CharacterNetwork()
+            network.unpack(shared.value)
+            network.fit(codes, truth, share, EPOCHS)
+            yield pa.RecordBatch.from_arrays([pa.array([len(codes)], pa.int64()), pa.array([network.pack()], pa.list_(pa.float32()))],
+                                             ["seen", "weights"])
+    return run
+
+
+def _rate(shared):
+    """Score the task's held-out examples."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, truth = _task_examples(batches, True)
+        if len(codes):
+            network = CharacterNetwork()
+            network.unpack(shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in codes], pa.binary()), pa.array(truth),
+                                              pa.array(network.scores(codes).astype(float))], ["codes", "secret", "score"])
+    return run
+
+
+def train_network(docs: DataFrame) -> CharacterNetwork | None:
+    """Fit a network on all distinct tokens of the corpus but three of ten, which calibrate it.
+
+    Every task trains its own copy; the copies are averaged after each round. Without at
+    least 20 examples of each class there is nothing to learn from, and the result is None.
+    """
+    found = store(docs.select("text").mapInArrow(_examples, "codes binary, secret boolean").distinct(), "secret_examples")
+    sizes = {row["secret"]: row["count"] for row in found.groupBy("secret").count().collect()}
+    if min(sizes.get(True, 0), sizes.get(False, 0)) < 20:
+        return None
+    total, place = sum(sizes.values()), F.xxhash64("codes")
+    dealt = (found.withColumn("held_out", F.pmod(F.xxhash64("codes", F.lit(3)), F.lit(10)) < 3)
+             .repartition(-(-total // TASK_EXAMPLES), "codes").sortWithinPartitions(place, "codes", "secret"))
+    context, network = docs.sparkSession.sparkContext, CharacterNetwork()
+    for _ in range(ROUNDS):
+        copies = dealt.mapInArrow(_learn(context.broadcast(network.pack()), sizes[True] / total), "seen long, weights array<float>")
+        mean = (copies.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
+                .agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight"), F.sum("seen").alias("seen"))
+                .orderBy("place").collect())
+        if not mean:
+            return None
+        network.unpack(np.array([row["weight"] for row in mean], np.float32))
+    # One token stands for all whose scores differ by less than a hundredth.
+    rated = (dealt.mapInArrow(_rate(context.broadcast(network.pack())), "codes binary, secret boolean, score double")
+             .groupBy("secret", F.floor(F.greatest(F.least("score", F.lit(100.0)), F.lit(-100.0)) * 100).alias("level"))
+             .agg(F.min(F.struct("score", "codes"))["codes"].alias("codes"), F.count("*").alias("count")).collect())
+    truth = np.array([row["secret"] for row in rated], bool)
+    if not truth.any() or truth.all():
         return None
-    network = CharacterNetwork()
-    network.fit(codes[~held_out], truth[~held_out])
-    network.calibrate(codes[held_out], truth[held_out], RECALL)
+    counts = np.array([row["count"] for row in rated])
+    network.calibrate(np.array([np.frombuffer(row["codes"], np.uint8) for row in rated]), truth, RECALL, counts)
+    network.examples = mean[0]["seen"] + int(counts.sum())
     return network
 
 
