@@ -1,7 +1,7 @@
 """A small gated recurrent language model in numpy.
 
-Words are ordered by frequency and cut into classes of equal size; the output is
-the probability of the class times that of the word within its class. All rarer
+Words are ordered by frequency and cut into classes, small ones for frequent words;
+the output is the probability of the class times that of the word within its class. All rarer
 words share one last class. Texts run side by side in lanes, window after window,
 and each lane carries its state from window to window.
 """
@@ -13,15 +13,20 @@ from typing import NamedTuple
 import numpy as np
 
 UNITS = 24
-CLASS_WORDS = 128
 
-# Steps of one window, when scoring and when training, and lanes of text at most.
-SCORE_STEPS, TRAIN_STEPS = 64, 16
+# Places for words in every class.
+CLASS_WORDS = 256
+
+# Words of one window when scoring, its steps when training, and lanes of text at most.
+SCORE_WORDS, TRAIN_STEPS = 1 << 14, 16
 SCORE_LANES, TRAIN_LANES = 256, 1024
 
 # Windows that training cuts a run of texts into at least, if it has enough lanes; the weights change after each.
 WINDOWS = 64
 
+# States whose word probabilities are worked out at once.
+RUN_ROWS = 256
+
 # What the sums of squared gradients begin with: so little that seldom words learn too.
 FIRST_SQUARES = 1e-8
 
@@ -67,28 +72,81 @@ def stream(ids: np.ndarray, bounds: np.ndarray, most: int) -> tuple[np.ndarray,
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    """Log probabilities from unscaled ones, in place."""
-    x -= x.max(axis=-1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=-1, keepdims=True))
-    return x
+def _with_one(states: np.ndarray) -> np.ndarray:
+    """States with a last column of ones, which meets the biases."""
+    out = np.ones((len(states), UNITS + 1), np.float32)
+    out[:, :UNITS] = states
+    return out
+
+
+def _softmax(given: np.ndarray, table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unscaled probabilities for each row of ``given``, their sums, and log probabilities of the columns ``wanted``."""
+    out, spots = given @ table, (np.arange(len(given)), wanted)
+    chosen = out[spots]
+    with np.errstate(over="ignore"):
+        sums = np.exp(out, out=out) @ np.ones(out.shape[1], np.float32)
+    if not (sums.min() > 1e-30 and sums.max() < 1e30):  # beyond single precision unless the largest becomes one
+        out = given @ table
+        out -= out.max(axis=1, keepdims=True)
+        chosen = out[spots]
+        sums = np.exp(out, out=out).sum(axis=1)
+    return out, sums, chosen - np.log(sums)
+
+
+def class_places(frequencies: np.ndarray, others: float) -> np.ndarray:
+    """Where each word, most frequent first, stands in a table with ``CLASS_WORDS`` places for every class.
+
+    A word costs as many steps as there are classes and words in its own class. Both together
+    are fewest on average if classes grow with the inverse square root of the frequency.
+    """
+    sizes = np.sqrt((frequencies.sum() + others) / np.maximum(frequencies, 1))
+    sizes = np.minimum(-(-sizes // 16) * 16, CLASS_WORDS).astype(int)
+    places, first, kind = np.empty(len(frequencies), np.int64), 0, 0
+    while first < len(places):
+        own = places[first:first + sizes[first]]
+        own[:] = kind * CLASS_WORDS + np.arange(len(own))
+        first, kind = first + len(own), kind + 1
+    return places
 
 
 def class_runs(kinds: np.ndarray, classes: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """An order that brings words of one class together, and each class's number, first and last place in it.
+    """An order that brings words of one class together, and number, first and last place of each class in it.
 
-    Words of the last class, which has no members, are left out.
+    A class with many words comes in several runs, which fit a processor's cache. The last class,
+    which has no members, has none.
     """
-    order = np.argsort(kinds, kind="stable")
-    edges = np.searchsorted(kinds[order], np.arange(classes + 1))
-    return order[:edges[-1]], [(int(k), int(edges[k]), int(edges[k + 1])) for k in np.flatnonzero(np.diff(edges))]
+    order = np.argsort(kinds.astype(np.int16), kind="stable")
+    edges = np.searchsorted(kinds[order], np.arange(classes + 1)).tolist()
+    return order, [(kind, first, min(first + RUN_ROWS, edges[kind + 1])) for kind in range(classes)
+                   for first in range(edges[kind], edges[kind + 1], RUN_ROWS)]
+
+
+def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray, rate: float) -> None:
+    """One step of Adagrad on some rows, of which a few at a time fit a processor's cache."""
+    if isinstance(rows, slice):
+        rows = np.arange(len(weights))
+    most = max((1 << 14) * len(gradient) // max(gradient.size, 1), 1)
+    for first in range(0, len(rows), most):
+        own, given = rows[first:first + most], gradient[first:first + most]
+        step = given * given
+        step += squares[own]
+        squares[own] = step
+        np.sqrt(step, out=step)
+        np.divide(given, step, out=step)
+        step *= rate
+        weights[own] -= step
 
 
 class RecurrentModel:
-    """Weights of the model; ``frequencies`` are the counts of its words, most frequent first, and of all others."""
+    """Weights of the model; ``frequencies`` are the counts of its words by place, 0 where none stands, and of all others."""
 
     def __init__(self, frequencies: np.ndarray, others: float, seed: int = 17):
         draw = np.random.default_rng(seed)
@@ -97,6 +155,7 @@ class RecurrentModel:
         padded = np.zeros(self.classes * CLASS_WORDS)
         padded[:self.words] = frequencies
         table = padded.reshape(self.classes, CLASS_WORDS)
+        self.sizes = [int(last) for last in ((table > 0) * np.arange(1, CLASS_WORDS + 1)).max(axis=1, initial=0)]
         mass = np.append(table.sum(axis=1), max(others, 1.0))
         small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
         # The untrained model starts from the plain word frequencies.
@@ -117,21 +176,27 @@ class RecurrentModel:
             at += own.size
 
     def _run(self, before: np.ndarray, begins: np.ndarray, state: np.ndarray, keep: list | None) -> np.ndarray:
-        """States after each step of a window; ``keep`` gathers what training needs."""
-        given = self.weights["inputs"][before]
-        recurrent, n = self.weights["state"], UNITS
+        """States after each step of a window; ``keep`` gathers what training needs, with a row for each unit."""
+        recurrent, n = np.ascontiguousarray(self.weights["state"].T), UNITS
         states = np.empty((*before.shape, n), np.float32)
+        state = np.ascontiguousarray(state.T)
         for t in range(len(before)):
             if begins[t].any():
-                state = np.where(begins[t][:, None], np.float32(0), state)
-            inner = state @ recurrent
-            gates = _sigmoid(given[t, :, :2 * n] + inner[:, :2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            fresh = np.tanh(given[t, :, 2 * n:] + reset * inner[:, 2 * n:])
+                state = np.where(begins[t], np.float32(0), state)
+            given = np.ascontiguousarray(self.weights["inputs"][before[t]].T)
+            inner = recurrent @ state
+            given[:2 * n] += inner[:2 * n]
+            gates = _sigmoid(given[:2 * n])
+            update, reset = gates[:n], gates[n:]
+            fresh = reset * inner[2 * n:]
+            fresh += given[2 * n:]
+            np.tanh(fresh, out=fresh)
             if keep is not None:
-                keep.append((state, update, reset, fresh, inner[:, 2 * n:]))
-            state = fresh + update * (state - fresh)
-            states[t] = state
+                keep.append((state, update, reset, fresh, inner[2 * n:]))
+            state = state - fresh
+            state *= update
+            state += fresh
+            states[t] = state.T
         return states
 
     def _inputs(self, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -149,8 +214,9 @@ class RecurrentModel:
         before = self._inputs(lanes.ids, lanes.begins)
         state = np.zeros((lanes.ids.shape[1], UNITS), np.float32)
         logs = np.zeros((len(before) + 1, before.shape[1]))
-        for first in range(0, len(before), SCORE_STEPS):
-            window = slice(first, first + SCORE_STEPS)
+        steps = max(SCORE_WORDS // before.shape[1], 1)
+        for first in range(0, len(before), steps):
+            window = slice(first, first + steps)
             states = self._run(before[window], lanes.begins[window], state, None)
             state = states[-1]
             real = lanes.ids[window] >= 0
@@ -158,21 +224,27 @@ class RecurrentModel:
         total = np.cumsum(logs, axis=0)
         return total[lanes.start + np.diff(bounds), lanes.lane] - total[lanes.start, lanes.lane]
 
-    def _word_logs(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        w, kinds = self.weights, ids // CLASS_WORDS
-        kinds[ids == self.words] = self.classes
-        logs = _log_softmax(states @ w["classes"] + w["class_bias"])[np.arange(len(ids)), kinds].astype(np.float64)
+    def _tables(self) -> list[np.ndarray]:
+        """Weights of the members of each class, then of the classes, with the biases as last row."""
+        w = self.weights
+        members = np.concatenate([w["members"], w["member_bias"][:, None]], axis=1)
+        return [*(own[:, :size] for own, size in zip(members, self.sizes)), np.concatenate([w["classes"], w["class_bias"][None]])]
+
+    def _by_class(self, states: np.ndarray, ids: np.ndarray) -> tuple:
+        """Order of the words by class, their states, classes and members in this order, and the runs of each table."""
+        kinds = np.where(ids == self.words, self.classes, ids // CLASS_WORDS)
         order, runs = class_runs(kinds, self.classes)
-        logs[order] += _log_softmax(self._members(states[order], runs))[np.arange(len(order)), ids[order] % CLASS_WORDS]
-        return logs
+        runs += [(self.classes, first, min(first + RUN_ROWS, len(ids))) for first in range(0, len(ids), RUN_ROWS)]
+        return order, _with_one(states[order]), kinds[order], ids[order] % CLASS_WORDS, runs
 
-    def _members(self, states: np.ndarray, runs: list[tuple[int, int, int]]) -> np.ndarray:
-        """For states in order of class, the unscaled log probability of each member of the class."""
-        out = np.empty((len(states), CLASS_WORDS), np.float32)
-        for kind, first, last in runs:
-            np.matmul(states[first:last], self.weights["members"][kind], out=out[first:last])
-            out[first:last] += self.weights["member_bias"][kind]
-        return out
+    def _word_logs(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        order, given, kinds, members, runs = self._by_class(states, ids)
+        tables, sums, logs = self._tables(), np.zeros(len(ids)), np.empty(len(ids))
+        for table, first, last in runs:
+            wanted = kinds if table == self.classes else members
+            sums[first:last] += _softmax(given[first:last], tables[table], wanted[first:last])[2]
+        logs[order] = sums
+        return logs
 
     def train(self, ids: np.ndarray, bounds: np.ndarray, squares: dict[str, np.ndarray], rate: float = 0.2) -> None:
         """One pass of truncated backpropagation with Adagrad; ``squares`` holds its sums between calls."""
@@ -187,52 +259,53 @@ class RecurrentModel:
             state = states[-1]
             gradients = self._gradients(before[window], begins[window], table[window], states, steps)
             for name, (rows, gradient) in gradients.items():
-                sums = squares.setdefault(name, np.full_like(self.weights[name], FIRST_SQUARES))
-                sums[rows] += gradient * gradient
-                self.weights[name][rows] -= rate * gradient / np.sqrt(sums[rows])
+                if name not in squares:
+                    squares[name] = np.full_like(self.weights[name], FIRST_SQUARES)
+                _descend(self.weights[name], squares[name], rows, gradient, rate)
 
     def _gradients(self, before, begins, ids, states, steps) -> dict[str, tuple]:
         w, n = self.weights, UNITS
-        real = ids >= 0
-        flat, words = states[real], ids[real]
-        kinds = np.where(words == self.words, self.classes, words // CLASS_WORDS)
-        scale = np.float32(1 / max(len(words), 1))
-        error = np.exp(_log_softmax(flat @ w["classes"] + w["class_bias"]))
-        error[np.arange(len(words)), kinds] -= 1
-        error *= scale
-        back = error @ w["classes"].T
-        out = {"classes": (slice(None), flat.T @ error), "class_bias": (slice(None), error.sum(axis=0))}
-        order, runs = class_runs(kinds, self.classes)
-        if runs:
-            given = flat[order]
-            error = np.exp(_log_softmax(self._members(given, runs)))
-            error[np.arange(len(order)), words[order] % CLASS_WORDS] -= 1
-            error *= scale
-            table = np.empty((len(runs), n, CLASS_WORDS), np.float32)
-            below = np.empty_like(given)
-            for row, (kind, first, last) in enumerate(runs):
-                np.matmul(given[first:last].T, error[first:last], out=table[row])
-                np.matmul(error[first:last], w["members"][kind].T, out=below[first:last])
-            back[order] += below
-            touched = np.array([kind for kind, _, _ in runs])
-            out |= {"members": (touched, table),
-                    "member_bias": (touched, np.add.reduceat(error, [first for _, first, _ in runs], axis=0))}
-
-        upstream = np.zeros(states.shape, np.float32)
-        upstream[real] = back
-        inputs = np.zeros((*before.shape, 3 * n), np.float32)
-        recurrent, carried = np.zeros_like(w["state"]), np.zeros_like(states[0])
+        real = np.flatnonzero(ids >= 0)
+        order, given, kinds, members, runs = self._by_class(states.reshape(-1, n)[real], ids.ravel()[real])
+        tables, back, scale = self._tables(), np.zeros((len(real), n), np.float32), np.float32(1 / max(len(real), 1))
+        touched = np.unique(kinds[kinds < self.classes])
+        found = dict(zip(touched.tolist(), np.zeros((len(touched), n + 1, CLASS_WORDS), np.float32)))
+        found[self.classes] = np.zeros((n + 1, self.classes + 1), np.float32)
+        for table, first, last in runs:
+            wanted = (kinds if table == self.classes else members)[first:last]
+            error, sums, _ = _softmax(given[first:last], tables[table], wanted)
+            error[np.arange(last - first), wanted] -= sums
+            shares = (scale / sums)[:, None]
+            found[table][:, :error.shape[1]] += (given[first:last] * shares).T @ error
+            back[first:last] += (error @ tables[table][:n].T) * shares
+        own = found.pop(self.classes)
+        out = {"classes": (slice(None), own[:n]), "class_bias": (slice(None), own[n])}
+        if len(touched):
+            own = np.stack(list(found.values()))
+            out |= {"members": (touched, own[:, :n]), "member_bias": (touched, own[:, n])}
+
+        upstream = np.zeros((before.size, n), np.float32)
+        upstream[real[order]] = back
+        upstream = upstream.reshape(states.shape)
+        inputs = np.empty((3 * n, *before.shape), np.float32)
+        recurrent, carried = np.zeros_like(w["state"]), np.zeros_like(steps[0][0])
         for t in range(len(steps) - 1, -1, -1):
             state, update, reset, fresh, inner = steps[t]
-            total = upstream[t] + carried
-            new = total * (1 - update) * (1 - fresh * fresh)
-            gate = total * (state - fresh) * update * (1 - update)
-            again = new * inner * reset * (1 - reset)
-            inputs[t] = np.concatenate([gate, again, new], axis=1)
-            through = np.concatenate([gate, again, new * reset], axis=1)
-            recurrent += state.T @ through
-            carried = np.where(begins[t][:, None], np.float32(0), total * update + through @ w["state"].T)
-        order = np.argsort(before, axis=None, kind="stable")
-        rows, edges = np.unique(before.ravel()[order], return_index=True)
-        summed = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], edges, axis=0)
+            total = upstream[t].T + carried
+            through = np.empty((3 * n, before.shape[1]), np.float32)
+            gate, again, new = through[:n], through[n:2 * n], through[2 * n:]
+            kept = total * update
+            np.multiply(total - kept, 1 - fresh * fresh, out=new)
+            np.multiply(kept * (1 - update), state - fresh, out=gate)
+            inputs[2 * n:, t] = new
+            new *= reset
+            np.multiply(new * inner, 1 - reset, out=again)
+            inputs[:2 * n, t] = through[:2 * n]
+            recurrent += state @ through.T
+            kept += w["state"] @ through
+            carried = np.where(begins[t], np.float32(0), kept)
+        rows, places = np.unique(before, return_inverse=True)
+        summed = np.empty((len(rows), 3 * n), np.float32)
+        for k, values in enumerate(inputs.reshape(3 * n, -1)):
+            summed[:, k] = np.bincount(places.ravel(), values)
         return out | {"state": (slice(None), recurrent), "inputs": (rows, summed)}

@@ -5,12 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from strata.llm.neural import CLASS_WORDS, UNITS, RecurrentModel
+from strata.llm.neural import CLASS_WORDS, UNITS, RecurrentModel, class_places
 
 
 @pytest.fixture
 def model():
-    """A model of 300 words in three classes with random weights in double precision."""
+    """A model of 300 words in two classes with random weights in double precision."""
     model, draw = RecurrentModel(np.arange(300, 0, -1).astype(float), 50.0), np.random.default_rng(1)
     for name, own in model.weights.items():
         model.weights[name] = own + draw.normal(0, 0.3, own.shape)
@@ -80,3 +80,33 @@ def test_training_improves_the_score():
     for _ in range(5):
         model.train(text, np.array([0, 7, len(text)]), squares)
     assert model.score(text, np.array([0, len(text)])) > 0.2 * before
+
+
+def test_frequent_words_stand_in_small_classes():
+    """Each word costs one step per class and per word of its class; equal classes need at least 210."""
+    counts = 1e7 / np.arange(1, 16385)
+    places = class_places(counts, 0.3 * counts.sum())
+    kinds, members = np.unique(places // CLASS_WORDS, return_inverse=True)
+    steps = len(kinds) + (np.bincount(members)[members] * counts).sum() / (1.3 * counts.sum())
+    assert len(np.unique(places)) == 16384 and steps < 160
+
+
+def test_score_with_classes_of_different_size():
+    counts, draw = 1e6 / np.arange(1, 1201), np.random.default_rng(4)
+    places = class_places(counts, 1e5)
+    table = np.zeros(places.max() + 1)
+    table[places] = counts
+    model = RecurrentModel(table, 1e5)
+    assert len(set(model.sizes)) > 2
+    for name in ("classes", "members", "inputs"):
+        model.weights[name] = draw.normal(0, 0.3, model.weights[name].shape).astype(np.float32)
+    text = draw.choice(np.append(places, model.words), 700)
+    assert model.score(text, np.array([0, 700])) == pytest.approx([plain_score(model, text)], rel=1e-4)
+
+
+def test_large_weights_keep_exact_probabilities(model):
+    """A difference of 200 is more than single precision can raise e to."""
+    model.weights["class_bias"] = np.array([200.0, 0.0, 199.0])
+    model.weights["classes"] *= 0
+    logs = model._word_logs(np.zeros((2, UNITS)), np.array([model.words, model.words]))
+    assert logs == pytest.approx([-1 - np.log1p(np.exp(-1))] * 2, rel=1e-4)
