@@ -106,8 +106,10 @@ def _encode(shared):
         sums = lambda values, offsets: np.diff(np.append(0, np.cumsum(values))[offsets])
         for docs, data, bounds in chunks(batches):
             hashes, offsets = document_tokens(data, bounds)
-            found, ids = look_up(shared.value, hashes)
-            logs = np.log10(np.maximum(found, 0) + 1.0)
+            different, places = np.unique(hashes, return_inverse=True)  # a chunk repeats most of its words
+            found, ids = look_up(shared.value, different)
+            logs = np.log10(np.maximum(found, 0) + 1.0)[places]
+            found, ids = found[places], ids[places]
             rest = ids == shared.value.model_places
             missing = np.flatnonzero(found < 0)
             edges = np.searchsorted(missing, offsets)

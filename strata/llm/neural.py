@@ -1,8 +1,9 @@
 """A small gated recurrent language model in numpy.
 
-Words are ordered by frequency and cut into classes, small ones for frequent words;
-the output is the probability of the class times that of the word within its class. All rarer
-words share one last class. Texts run side by side in lanes, window after window,
+Words are ordered by frequency and cut into classes, small ones for frequent words, and
+the rarer ones of many classes into groups; the output is the probability of the group times that of the class
+within its group and that of the word within its class. All rarer words share one last class.
+Texts run side by side in lanes, window after window,
 and each lane carries its state from window to window.
 """
 
@@ -18,14 +19,21 @@ UNITS = 24
 CLASS_WORDS = 256
 
 # Words of one window when scoring, its steps when training, and lanes of text at most.
-SCORE_WORDS, TRAIN_STEPS = 1 << 14, 16
+SCORE_WORDS, TRAIN_STEPS = 1 << 15, 16
 SCORE_LANES, TRAIN_LANES = 256, 1024
 
 # Windows that training cuts a run of texts into at least, if it has enough lanes; the weights change after each.
 WINDOWS = 64
 
-# States whose word probabilities are worked out at once.
-RUN_ROWS = 256
+# From this number on classes stand in groups; one table of fewer classes is worked out as fast. The most
+# frequent classes stay alone.
+FEW_CLASSES, LONE_CLASSES, GROUP_CLASSES = 32, 8, 12
+
+# Probabilities that are worked out at once, few enough for a processor's cache.
+RUN_CELLS = 1 << 15
+
+# Weights of the output and their biases: of words in classes, classes in groups, and groups.
+OUTPUTS = {"members": "member_bias", "classes": "class_bias", "groups": "group_bias"}
 
 # What the sums of squared gradients begin with: so little that seldom words learn too.
 FIRST_SQUARES = 1e-8
@@ -87,18 +95,12 @@ def _with_one(states: np.ndarray) -> np.ndarray:
     return out
 
 
-def _softmax(given: np.ndarray, table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unscaled probabilities for each row of ``given``, their sums, and log probabilities of the columns ``wanted``."""
-    out, spots = given @ table, (np.arange(len(given)), wanted)
-    chosen = out[spots]
-    with np.errstate(over="ignore"):
-        sums = np.exp(out, out=out) @ np.ones(out.shape[1], np.float32)
-    if not (sums.min() > 1e-30 and sums.max() < 1e30):  # beyond single precision unless the largest becomes one
-        out = given @ table
+def _logits(given: np.ndarray, table: np.ndarray, small: bool) -> np.ndarray:
+    """Unscaled log probabilities for each row of ``given``; unless they are ``small``, the largest of a row becomes 0."""
+    out = given @ table
+    if not small:
         out -= out.max(axis=1, keepdims=True)
-        chosen = out[spots]
-        sums = np.exp(out, out=out).sum(axis=1)
-    return out, sums, chosen - np.log(sums)
+    return out
 
 
 def class_places(frequencies: np.ndarray, others: float) -> np.ndarray:
@@ -117,25 +119,22 @@ def class_places(frequencies: np.ndarray, others: float) -> np.ndarray:
     return places
 
 
-def class_runs(kinds: np.ndarray, classes: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """An order that brings words of one class together, and number, first and last place of each class in it.
+def class_groups(classes: int) -> np.ndarray:
+    """Where each group of classes begins; the class after the last one, of all rarer words, stands alone.
 
-    A class with many words comes in several runs, which fit a processor's cache. The last class,
-    which has no members, has none.
+    So do the most frequent classes: in groups, they were predicted less well.
     """
-    order = np.argsort(kinds.astype(np.int16), kind="stable")
-    edges = np.searchsorted(kinds[order], np.arange(classes + 1)).tolist()
-    return order, [(kind, first, min(first + RUN_ROWS, edges[kind + 1])) for kind in range(classes)
-                   for first in range(edges[kind], edges[kind + 1], RUN_ROWS)]
+    if classes < FEW_CLASSES:
+        return np.zeros(1, np.int64)
+    return np.array([*range(LONE_CLASSES), *range(LONE_CLASSES, classes, GROUP_CLASSES), classes])
 
 
 def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray, rate: float) -> None:
-    """One step of Adagrad on some rows, of which a few at a time fit a processor's cache."""
-    if isinstance(rows, slice):
-        rows = np.arange(len(weights))
+    """One step of Adagrad on some rows or all, of which a few at a time fit a processor's cache."""
     most = max((1 << 14) * len(gradient) // max(gradient.size, 1), 1)
-    for first in range(0, len(rows), most):
-        own, given = rows[first:first + most], gradient[first:first + most]
+    for first in range(0, len(gradient), most):
+        part = slice(first, first + most)
+        own, given = part if isinstance(rows, slice) else rows[part], gradient[part]
         step = given * given
         step += squares[own]
         squares[own] = step
@@ -157,11 +156,17 @@ class RecurrentModel:
         table = padded.reshape(self.classes, CLASS_WORDS)
         self.sizes = [int(last) for last in ((table > 0) * np.arange(1, CLASS_WORDS + 1)).max(axis=1, initial=0)]
         mass = np.append(table.sum(axis=1), max(others, 1.0))
+        self.groups = class_groups(self.classes)
+        self.group_of = np.repeat(np.arange(len(self.groups)), np.diff(np.append(self.groups, len(mass))))
+        group_mass = np.add.reduceat(mass, self.groups)
         small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
         # The untrained model starts from the plain word frequencies.
         self.weights = {
             "inputs": small(self.words + 2, 3 * UNITS), "state": small(UNITS, 3 * UNITS),
-            "classes": small(UNITS, self.classes + 1) * 0, "class_bias": np.log(mass / mass.sum()).astype(np.float32),
+            "groups": np.zeros((UNITS, len(self.groups)), np.float32),
+            "group_bias": np.log(group_mass / mass.sum()).astype(np.float32),
+            "classes": np.zeros((UNITS, self.classes + 1), np.float32),
+            "class_bias": np.log(np.maximum(mass, 1) / np.maximum(group_mass[self.group_of], 1)).astype(np.float32),
             "members": np.zeros((self.classes, UNITS, CLASS_WORDS), np.float32),
             "member_bias": np.where(table > 0, np.log(np.maximum(table, 1) / np.maximum(mass[:-1, None], 1)), -30.0)
             .astype(np.float32)}
@@ -182,8 +187,9 @@ class RecurrentModel:
         state = np.ascontiguousarray(state.T)
         for t in range(len(before)):
             if begins[t].any():
-                state = np.where(begins[t], np.float32(0), state)
-            given = np.ascontiguousarray(self.weights["inputs"][before[t]].T)
+                state = state.copy()
+                state[:, begins[t]] = 0
+            given = np.ascontiguousarray(self.weights["inputs"].take(before[t], axis=0).T)
             inner = recurrent @ state
             given[:2 * n] += inner[:2 * n]
             gates = _sigmoid(given[:2 * n])
@@ -224,26 +230,49 @@ class RecurrentModel:
         total = np.cumsum(logs, axis=0)
         return total[lanes.start + np.diff(bounds), lanes.lane] - total[lanes.start, lanes.lane]
 
-    def _tables(self) -> list[np.ndarray]:
-        """Weights of the members of each class, then of the classes, with the biases as last row."""
-        w = self.weights
-        members = np.concatenate([w["members"], w["member_bias"][:, None]], axis=1)
-        return [*(own[:, :size] for own, size in zip(members, self.sizes)), np.concatenate([w["classes"], w["class_bias"][None]])]
+    def _split(self, members: np.ndarray, classes: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
+        """Views of one table for the words of each class, then the classes of each group, then the groups."""
+        return [*(own[:, :size] for own, size in zip(members, self.sizes)), *np.split(classes, self.groups[1:], axis=1), groups]
 
-    def _by_class(self, states: np.ndarray, ids: np.ndarray) -> tuple:
-        """Order of the words by class, their states, classes and members in this order, and the runs of each table."""
-        kinds = np.where(ids == self.words, self.classes, ids // CLASS_WORDS)
-        order, runs = class_runs(kinds, self.classes)
-        runs += [(self.classes, first, min(first + RUN_ROWS, len(ids))) for first in range(0, len(ids), RUN_ROWS)]
-        return order, _with_one(states[order]), kinds[order], ids[order] % CLASS_WORDS, runs
+    def _tables(self) -> tuple[list[np.ndarray], bool]:
+        """The weights of every table with the biases as last row, and whether single precision can raise e to all results."""
+        w = self.weights
+        full = [np.concatenate([w[name], np.expand_dims(w[bias], -2)], axis=-2) for name, bias in OUTPUTS.items()]
+        return self._split(*full), all(np.abs(own).sum(axis=-2).max(initial=0) < 60 for own in full)  # states lie within -1 and 1
+
+    def _by_class(self, states: np.ndarray, ids: np.ndarray, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
+        """An order that brings words of one class together, their states in it, and runs of words that share a table.
+
+        A run is the number of its table, its place in the order, and where its words lie in the flat results.
+        """
+        kinds = np.where(ids == self.words, self.classes, ids // CLASS_WORDS).astype(np.int16)
+        order = np.argsort(kinds, kind="stable")
+        edges = np.searchsorted(kinds[order], np.arange(self.classes + 2, dtype=np.int16))
+        kinds = np.repeat(np.arange(self.classes + 1), np.diff(edges))
+        groups, by_group, rows = self.group_of[kinds], np.append(edges[self.groups], len(ids)), np.arange(len(ids))
+        widths = np.array([table.shape[1] for table in tables])
+        spots = [ids[order] % CLASS_WORDS + rows * widths[kinds],
+                 kinds - self.groups[groups] + rows * widths[self.classes + groups], groups + rows * widths[-1]]
+        levels = [(edges[:-2], edges[1:-1]), (by_group[:-1], by_group[1:]), (edges[:1], by_group[-1:])]
+        runs, number = [], 0
+        for own, (firsts, lasts) in zip(spots, levels):
+            for first, last in zip(firsts.tolist(), lasts.tolist()):
+                width = int(widths[number])
+                most = RUN_CELLS // max(width, 8)
+                for start in range(first, last if width > 1 else first, most):  # what stands alone is certain
+                    run = slice(start, min(start + most, last))
+                    runs.append((number, run, own[run] - start * width))
+                number += 1
+        return order, _with_one(states.take(order, axis=0)), runs
 
     def _word_logs(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        order, given, kinds, members, runs = self._by_class(states, ids)
-        tables, sums, logs = self._tables(), np.zeros(len(ids)), np.empty(len(ids))
-        for table, first, last in runs:
-            wanted = kinds if table == self.classes else members
-            sums[first:last] += _softmax(given[first:last], tables[table], wanted[first:last])[2]
-        logs[order] = sums
+        (tables, small), total, sums, logs = self._tables(), np.zeros(len(ids)), np.ones(len(ids)), np.empty(len(ids))
+        order, given, runs = self._by_class(states, ids, tables)
+        for table, run, spots in runs:
+            out = _logits(given[run], tables[table], small)
+            total[run] += out.reshape(-1)[spots]
+            sums[run] *= np.exp(out, out=out) @ np.ones(out.shape[1], np.float32)
+        logs[order] = total - np.log(sums)
         return logs
 
     def train(self, ids: np.ndarray, bounds: np.ndarray, squares: dict[str, np.ndarray], rate: float = 0.2) -> None:
@@ -265,24 +294,21 @@ class RecurrentModel:
 
     def _gradients(self, before, begins, ids, states, steps) -> dict[str, tuple]:
         w, n = self.weights, UNITS
-        real = np.flatnonzero(ids >= 0)
-        order, given, kinds, members, runs = self._by_class(states.reshape(-1, n)[real], ids.ravel()[real])
-        tables, back, scale = self._tables(), np.zeros((len(real), n), np.float32), np.float32(1 / max(len(real), 1))
-        touched = np.unique(kinds[kinds < self.classes])
-        found = dict(zip(touched.tolist(), np.zeros((len(touched), n + 1, CLASS_WORDS), np.float32)))
-        found[self.classes] = np.zeros((n + 1, self.classes + 1), np.float32)
-        for table, first, last in runs:
-            wanted = (kinds if table == self.classes else members)[first:last]
-            error, sums, _ = _softmax(given[first:last], tables[table], wanted)
-            error[np.arange(last - first), wanted] -= sums
-            shares = (scale / sums)[:, None]
-            found[table][:, :error.shape[1]] += (given[first:last] * shares).T @ error
-            back[first:last] += (error @ tables[table][:n].T) * shares
-        own = found.pop(self.classes)
-        out = {"classes": (slice(None), own[:n]), "class_bias": (slice(None), own[n])}
-        if len(touched):
-            own = np.stack(list(found.values()))
-            out |= {"members": (touched, own[:, :n]), "member_bias": (touched, own[:, n])}
+        real, (tables, small) = np.flatnonzero(ids >= 0), self._tables()
+        order, given, runs = self._by_class(states.reshape(-1, n)[real], ids.ravel()[real], tables)
+        back, scale = np.zeros((len(real), n), np.float32), np.float32(1 / max(len(real), 1))
+        summed = [np.zeros((*w[name].shape[:-2], n + 1, w[name].shape[-1]), np.float32) for name in OUTPUTS]
+        found = self._split(*summed)
+        for table, run, spots in runs:
+            error = _logits(given[run], tables[table], small)
+            np.exp(error, out=error)
+            error *= (scale / (error @ np.ones(error.shape[1], np.float32)))[:, None]
+            error.reshape(-1)[spots] -= scale
+            found[table] += given[run].T @ error
+            back[run] += error @ tables[table][:n].T
+        out = {}
+        for (name, bias), own in zip(OUTPUTS.items(), summed):
+            out |= {name: (slice(None), own[..., :n, :]), bias: (slice(None), own[..., n, :])}
 
         upstream = np.zeros((before.size, n), np.float32)
         upstream[real[order]] = back
@@ -303,9 +329,10 @@ class RecurrentModel:
             inputs[:2 * n, t] = through[:2 * n]
             recurrent += state @ through.T
             kept += w["state"] @ through
-            carried = np.where(begins[t], np.float32(0), kept)
+            kept[:, begins[t]] = 0
+            carried = kept
         rows, places = np.unique(before, return_inverse=True)
-        summed = np.empty((len(rows), 3 * n), np.float32)
-        for k, values in enumerate(inputs.reshape(3 * n, -1)):
-            summed[:, k] = np.bincount(places.ravel(), values)
-        return out | {"state": (slice(None), recurrent), "inputs": (rows, summed)}
+        places, by_word = places.ravel(), np.zeros((3 * n, len(rows)), inputs.dtype)
+        for own, values in zip(by_word, inputs.reshape(3 * n, -1)):
+            np.add.at(own, places, values)
+        return out | {"state": (slice(None), recurrent), "inputs": (rows, np.ascontiguousarray(by_word.T))}

@@ -110,3 +110,65 @@ def test_large_weights_keep_exact_probabilities(model):
     model.weights["classes"] *= 0
     logs = model._word_logs(np.zeros((2, UNITS)), np.array([model.words, model.words]))
     assert logs == pytest.approx([-1 - np.log1p(np.exp(-1))] * 2, rel=1e-4)
+
+
+@pytest.fixture
+def grouped():
+    """A model whose classes stand in groups, with random weights, and the places of its 4000 words."""
+    counts, draw = 1e6 / np.arange(1, 4001), np.random.default_rng(5)
+    places = class_places(counts, 1e5)
+    table = np.zeros(places.max() + 1)
+    table[places] = counts
+    model = RecurrentModel(table, 1e5)
+    for name, own in model.weights.items():
+        model.weights[name] = own + draw.normal(0, 0.3, own.shape)
+    return model, places
+
+
+def test_groups_share_out_all_probability(grouped):
+    """Over all words and the rarer ones, probabilities add up to one and follow group, class and word."""
+    model, places = grouped
+    words, state = np.append(places, model.words), np.random.default_rng(6).normal(0, 0.3, UNITS)
+    logs = model._word_logs(np.tile(state, (len(words), 1)), words)
+    assert len(model.groups) > 2 and np.exp(logs).sum() == pytest.approx(1, rel=1e-4)
+    w, log_softmax = model.weights, lambda x: x - np.log(np.exp(x).sum())
+    groups, classes = log_softmax(state @ w["groups"] + w["group_bias"]), state @ w["classes"] + w["class_bias"]
+    for word, found in list(zip(words, logs))[::97] + [(words[-1], logs[-1])]:
+        kind = model.classes if word == model.words else word // CLASS_WORDS
+        group = np.searchsorted(model.groups, kind, side="right") - 1
+        first, last = np.append(model.groups, model.classes + 1)[group:group + 2]
+        total = groups[group] + log_softmax(classes[first:last])[kind - first]
+        if word < model.words:
+            size = model.sizes[kind]
+            total += log_softmax((state @ w["members"][kind] + w["member_bias"][kind])[:size])[word % CLASS_WORDS]
+        assert found == pytest.approx(total, rel=1e-4)
+
+
+def test_gradients_of_groups_equal_differences(grouped):
+    model, places = grouped
+    ids = np.random.default_rng(7).choice(np.append(places, model.words), (5, 40))
+    begins, start, steps = np.zeros(ids.shape, bool), np.zeros((40, UNITS)), []
+    before = model._inputs(ids, begins)
+    gradients = model._gradients(before, begins, ids, model._run(before, begins, start, steps), steps)
+    for name in ("groups", "group_bias", "classes", "class_bias", "members", "state"):
+        gradient, own = gradients[name][1], model.weights[name]
+        place = np.unravel_index(np.abs(gradient).argmax(), own.shape)
+        losses = []
+        for step in (1e-2, -2e-2):
+            own[place] += step
+            losses.append(-model._word_logs(model._run(before, begins, start, None).reshape(-1, UNITS), ids.ravel()).mean())
+        own[place] += 1e-2
+        assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-2, rel=0.02, abs=2e-4), name
+
+
+def test_a_word_needs_few_probabilities():
+    """Groups of classes save most of the probabilities of classes; without them a word needs over 140."""
+    counts = 1e7 / np.arange(1, 16385)
+    places = class_places(counts, 0.3 * counts.sum())
+    table = np.zeros(places.max() + 1)
+    table[places] = counts
+    model = RecurrentModel(table, 0.3 * counts.sum())
+    ids = np.random.default_rng(8).choice(np.append(places, model.words), 20000, p=np.append(counts, 0.3 * counts.sum()) / (1.3 * counts.sum()))
+    tables, _ = model._tables()
+    runs = model._by_class(np.zeros((len(ids), UNITS), np.float32), ids, tables)[2]
+    assert sum(len(spots) * tables[number].shape[1] for number, _, spots in runs) < 100 * len(ids)
