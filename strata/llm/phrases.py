@@ -1,10 +1,11 @@
 """Phrases whose words occur together more often than apart, mined per language.
 
 Phrases are counted length by length: a phrase is only looked at if both parts that
-are one word shorter are frequent, so rare phrases never leave a task. Within a task
-a trie over word numbers counts them, with hash containers as leaves. A full trie
-hands out whole subtrees as sorted runs, and the runs of a subtree meet in one
-partition, where they are merged.
+are one word shorter are frequent. Most of these are still rare, so their hashes are
+counted first, at four bytes for each, and the text of a rare phrase never leaves a task.
+Within a task a trie over word numbers counts the others, with hash containers as leaves.
+A full trie hands out whole subtrees as sorted runs, and the runs of a subtree meet in
+one partition, where they are merged.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +35,10 @@ BETWEEN[[9, 32]] = True
 # Bits of the table that tells frequent phrases from others; a few rare ones pass too.
 FILTER_BITS = 1 << 27
 
+# Phrase hashes that a task collects before it sends them, and that a group of them holds on average.
+HASHES = 1 << 22
+GROUP = 1 << 21
+
 # A word number has this many bits, so that three fit the key of a container.
 NUMBER_BITS = 21
 NUMBER = (1 << NUMBER_BITS) - 1
@@ -71,14 +77,15 @@ def find_words(data: np.ndarray, bounds: np.ndarray, langs: list[str]) -> Found:
     return Found(found.starts, found.ends, mix(found.hashes + salts), pieces)
 
 
-def phrase_spots(found: Found, length: int, frequent: np.ndarray | None) -> np.ndarray:
-    """Numbers of the words at which a phrase of ``length`` words begins whose shorter parts may be frequent."""
+def phrase_spots(found: Found, length: int, frequent: np.ndarray | None, part: int) -> np.ndarray:
+    """Numbers of the words at which a phrase of ``length`` words begins whose parts of ``part`` words may be frequent."""
     count = max(len(found.hashes) - length + 1, 0)
     good = found.pieces[:count] == found.pieces[length - 1:]
     if frequent is not None and count:
-        spots = (shingles(found.hashes, length - 1) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        spots = (shingles(found.hashes, part) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
         known = (frequent[spots >> 3] >> (spots & 7).astype(np.uint8)) & 1 == 1
-        good &= known[:-1] & known[1:]
+        for first in range(length - part + 1):
+            good &= known[first:first + count]
     return np.flatnonzero(good)
 
 
@@ -197,7 +204,7 @@ def _count(length: int, shared):
             data, langs = LOWER[data], rows.column("lang").to_pylist()
             found = find_words(data, bounds, langs)
             owners = np.searchsorted(bounds, found.starts, side="right") - 1
-            spots = phrase_spots(found, length, frequent)
+            spots = phrase_spots(found, length, frequent, length)
             step = NUMBER - WORDS - length  # a very long text may hold more words than there are numbers
             for begin in range(0, len(found.starts), step):
                 here = spots[np.searchsorted(spots, begin):np.searchsorted(spots, begin + step)] - begin
@@ -218,27 +225,67 @@ def _count(length: int, shared):
     return run
 
 
-def _filter_words(length: int):
-    """The filter bits of phrases of ``length`` words, 64 to a row."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in chunks(batches, "phrase"):
-            found = find_words(data, bounds, rows.column("lang").to_pylist())
-            spots = shingles(found.hashes, length)[::length] & np.uint64(FILTER_BITS - 1)
-            bits = np.uint64(1) << (spots & np.uint64(63))
-            yield pa.RecordBatch.from_arrays([pa.array((spots >> np.uint64(6)).astype(np.int32)), pa.array(bits.view(np.int64))],
-                                             ["place", "bits"])
-    return run
+def _filter_bits(hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """The filter bits of phrase hashes, 64 to a place."""
+    spots = hashes.astype(np.uint64) & np.uint64(FILTER_BITS - 1)
+    return {"place": (spots >> np.uint64(6)).astype(np.int32), "bits": (np.uint64(1) << (spots & np.uint64(63))).view(np.int64)}
 
 
-def phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
-    """A bit table in which every one of ``phrases`` is marked. Its size is fixed, so it can be sent to all tasks."""
-    rows = (phrases.select("lang", "phrase").mapInArrow(_filter_words(length), "place int, bits long")
-            .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+def _filter_table(bits: DataFrame) -> np.ndarray:
+    """A bit table in which all ``bits`` are set. Its size is fixed, so it can be sent to all tasks."""
+    rows = bits.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[rows["place"].to_numpy()] = rows["bits"].to_numpy()
     return table.view(np.uint8)
 
 
+def word_filter(known: DataFrame) -> np.ndarray:
+    """A bit table in which every one of the words ``known`` is marked."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in chunks(batches, "phrase"):
+            found = find_words(data, bounds, rows.column("lang").to_pylist())
+            yield pa.RecordBatch.from_pydict(_filter_bits(shingles(found.hashes, 1)))
+    return _filter_table(known.select("lang", "phrase").mapInArrow(run, "place int, bits long"))
+
+
+def _group_hashes(hashes: np.ndarray, least: int, groups: int) -> pa.RecordBatch:
+    """Phrase hashes as one sorted run of 32-bit values per group. Of equal ones ``least`` are enough."""
+    keys = np.sort((hashes >> np.uint64(32)) % np.uint64(groups) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF))
+    keys = np.append(keys[:least], keys[least:][keys[least:] != keys[:-least]])
+    used, first = np.unique(keys >> np.uint64(32), return_index=True)
+    runs = [run.tobytes() for run in np.split(keys.astype(np.uint32), first[1:])] if len(used) else []
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(runs, pa.binary())], ["part", "hashes"])
+
+
+def phrase_filter(docs: DataFrame, length: int, least: int, frequent: np.ndarray, groups: int) -> np.ndarray:
+    """A bit table in which every phrase of ``length`` words that occurs ``least`` times is marked.
+
+    ``frequent`` is the table for phrases one word shorter. Phrases are told apart by their
+    hashes, which are spread over ``groups``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for rows, data, bounds in chunks(batches):
+            found = find_words(LOWER[data], bounds, rows.column("lang").to_pylist())
+            waiting.append(shingles(found.hashes, length)[phrase_spots(found, length, shared.value, length - 1)])
+            size += len(waiting[-1])
+            if size > HASHES:
+                yield _group_hashes(np.concatenate(waiting), least, groups)
+                waiting, size = [], 0
+        if size:
+            yield _group_hashes(np.concatenate(waiting), least, groups)
+
+    def repeated(runs: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.sort(np.frombuffer(b"".join(runs["hashes"]), np.uint32))
+        last = hashes[least - 1:]
+        return pd.DataFrame(_filter_bits(np.unique(last[last == hashes[:len(last)]])))
+
+    return _filter_table(docs.mapInArrow(collect, "part int, hashes binary").groupBy("part")
+                         .applyInPandas(repeated, "place int, bits long"))
+
+
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[list[DataFrame], DataFrame, int]:
     """Phrases of each length up to ``longest`` that occur ``least`` times, as stored tables (lang, phrase, a).
 
@@ -249,6 +296,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[list[Da
     frequent, common = None, np.zeros(0, np.uint64)
     tables, totals, total = [], None, 0
     for length in range(1, longest + 1):
+        if length > 1:
+            frequent = phrase_filter(docs, length, max(least, 1), frequent, total // GROUP + 1)
         runs = docs.mapInArrow(_count(length, context.broadcast((frequent, common))),
                                "subtree short, lang string, phrase string, times long")
         merged = (runs.repartition("subtree").groupBy("subtree", "lang", "phrase").agg(F.sum("times").alias("a"))
@@ -264,8 +313,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[list[Da
                                          for rows, data, bounds in chunks([texts], "phrase")])
         merged = merged.where(F.col("a") >= least)
         tables.append(merged if length == 1 else store(merged, "phrase_counts"))
-        if length < longest:
-            frequent = phrase_filter(tables[-1], length)
+        if length == 1 < longest:
+            frequent = word_filter(tables[0])
     return tables, totals, total
 
 

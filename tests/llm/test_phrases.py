@@ -98,3 +98,20 @@ def test_runs_of_a_trie_add_up(monkeypatch, length):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert mine_phrases(empty).collect() == []
+
+
+def test_rare_phrases_of_frequent_words_are_not_sent(spark, monkeypatch):
+    """Only phrases that occur often enough leave the tasks as text, so the data moved does not grow with the rare ones."""
+    draw = random.Random(3)
+    rows = [("en", " ".join(f"w{draw.randrange(300)}" for _ in range(100)) + ". once upon a time") for _ in range(200)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    sent, repartition = [], type(docs).repartition
+
+    def count_and_repartition(frame, *columns):
+        sent.append(frame.count())
+        return repartition(frame, *columns)
+
+    monkeypatch.setattr(type(docs), "repartition", count_and_repartition)
+    found = sorted(tuple(row) for row in mine_phrases(docs, 4, 30, 80, 2000).collect())
+    assert found == plain_phrases(rows, 4, 30, 80, 2000) and found
+    assert len(sent) == 4 and max(sent[1:]) <= 3 * 3
